@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake import schemas
 from gridlake.functions.calendar import DateLike
 from gridlake.operators import cleanse as cl
-from gridlake.operators import gold, quality
+from gridlake.operators import analytics, audit, gold, outliers, profiles, published, quality, scheduler, sketches
 from gridlake.plans.store import Lakehouse
 from gridlake.session import work_folder
 from gridlake.sources import feed
@@ -138,3 +138,197 @@ def forecast_accuracy_gate(spark: SparkSession, root: str, start: DateLike = Non
     report = quality.forecast_accuracy_gate(read_table(spark, root, "accuracy_daily"),
                                             start, end, expected_areas)
     return _gate(report, enforce)
+
+
+# audits ------------------------------------------------------------------------
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw natural keys that occur more than once."""
+    return audit.duplicate_key_report(read_table(spark, root, "readings"))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per reading date, rows loaded two or more days late."""
+    return audit.late_arrival_report(read_table(spark, root, "readings"))
+
+
+def missing_hours_report(spark: SparkSession, root: str, start: DateLike = None,
+                         end: DateLike = None) -> DataFrame:
+    """Expected hours, areas and sources with no cleansed reading."""
+    return audit.missing_hours_report(read_table(spark, root, "readings"),
+                                      read_table(spark, root, "areas"), start, end)
+
+
+def expected_source_coverage(spark: SparkSession, root: str, start: DateLike = None,
+                             end: DateLike = None) -> DataFrame:
+    """Per area and day, which expected sources reported."""
+    return audit.expected_source_coverage(read_table(spark, root, "readings"),
+                                          read_table(spark, root, "areas"), start, end)
+
+
+def raw_silver_reconciliation(spark: SparkSession, root: str, start: DateLike = None,
+                              end: DateLike = None) -> DataFrame:
+    """Per day, raw rows against distinct keys against silver rows."""
+    return audit.raw_silver_reconciliation(read_table(spark, root, "readings"), start, end)
+
+
+def code_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw codes and sources that differ from a known value by case or spaces."""
+    return audit.code_variant_report(read_table(spark, root, "readings"),
+                                     read_table(spark, root, "areas"))
+
+
+def feed_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures per landing-feed delivery batch."""
+    return audit.feed_batch_audit(read_table(spark, root, "reading_feed"),
+                                  read_table(spark, root, "areas"))
+
+
+def date_partition_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Folder-style year, month and day keys of each run date."""
+    return audit.date_partition_keys(read_table(spark, root, "readings"))
+
+
+# published tables ------------------------------------------------------------------
+
+def worst_forecast_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top-k area-days by published MAPE."""
+    return published.worst_forecast_days(read_table(spark, root, "accuracy_daily"), k)
+
+
+def rolling_mape_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day rolling mean of published daily MAPE per area."""
+    return published.rolling_mape_7d(read_table(spark, root, "accuracy_daily"))
+
+
+def bias_sign_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of days with positive published bias per area."""
+    return published.bias_sign_streaks(read_table(spark, root, "accuracy_daily"))
+
+
+def gold_total_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the three published gold tables agree on daily totals."""
+    return published.gold_total_consistency(read_table(spark, root, "production_daily"),
+                                            read_table(spark, root, "accuracy_daily"),
+                                            read_table(spark, root, "mix_daily"))
+
+
+def stale_gold_days(spark: SparkSession, root: str) -> DataFrame:
+    """Area-days whose published production no longer matches the raw readings."""
+    computed = gold.daily_production(_silver(spark, root))
+    return published.stale_gold_days(computed, read_table(spark, root, "production_daily"))
+
+
+# analytics over silver ---------------------------------------------------------------
+
+def monthly_production(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_production(_silver(spark, root))
+
+
+def monthly_energy_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_energy_mix(_silver(spark, root))
+
+
+def country_hourly_peak(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.country_hourly_peak(_silver(spark, root))
+
+
+def hourly_error_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hourly_error_profile(_silver(spark, root))
+
+
+def production_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.production_day_over_day(_silver(spark, root))
+
+
+def source_rank_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.source_rank_per_country(gold.energy_mix(_silver(spark, root)))
+
+
+def country_share_of_total(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.country_share_of_total(_silver(spark, root))
+
+
+def production_rollup(spark: SparkSession, root: str, start: DateLike = None,
+                      end: DateLike = None) -> DataFrame:
+    return analytics.production_rollup(_silver(spark, root, start, end))
+
+
+def local_day_production(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.local_day_production(_silver(spark, root), read_table(spark, root, "areas"))
+
+
+def renewable_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.renewable_share_daily(_silver(spark, root))
+
+
+def load_duration_curve(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.load_duration_curve(_silver(spark, root))
+
+
+def ramp_rates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ramp_rates(_silver(spark, root))
+
+
+def forecast_skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_skill_vs_persistence(_silver(spark, root))
+
+
+def weighted_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weighted_forecast_error(_silver(spark, root))
+
+
+def daily_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_load_factor(_silver(spark, root))
+
+
+def typical_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.typical_daily_profile(_silver(spark, root))
+
+
+def energy_mix_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.energy_mix_pivot(_silver(spark, root))
+
+
+def gap_fill_interpolation(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
+    return analytics.gap_fill_interpolation(_silver(spark, root), max_gap_hours)
+
+
+# sketches, outliers and models ------------------------------------------------------
+
+def approx_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_load_quantiles(_silver(spark, root))
+
+
+def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_keys(read_table(spark, root, "readings"))
+
+
+def approx_heavy_keys(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
+    return sketches.approx_heavy_keys(read_table(spark, root, "readings"), phi)
+
+
+def sigma_clip_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    return outliers.sigma_clip_outliers(_silver(spark, root), k)
+
+
+def load_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return profiles.load_profile_clusters(_silver(spark, root), k)
+
+
+def forecast_correction_model(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.forecast_correction_model(_silver(spark, root))
+
+
+# scheduler log --------------------------------------------------------------------
+
+def date_completion_status(spark: SparkSession, root: str) -> DataFrame:
+    return scheduler.date_completion_status(read_table(spark, root, "task_runs"))
+
+
+def task_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    return scheduler.task_duration_stats(read_table(spark, root, "task_runs"))
+
+
+def restart_plan(spark: SparkSession, root: str) -> DataFrame:
+    return scheduler.restart_plan(read_table(spark, root, "task_runs"))

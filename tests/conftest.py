@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -72,17 +73,19 @@ def _normal(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+    if isinstance(value, np.ndarray):
         return tuple(value.tolist())
+    if isinstance(value, np.generic):
+        return value.item()
     if isinstance(value, list):
         return tuple(value)
     if isinstance(value, float) and math.isnan(value):
-        return float("nan")
+        return None
     return value
 
 
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    # Both engines turn a NULL double into NaN in pandas, so NaN equals NaN below.
+    # Both engines may turn NULL into NaN in pandas, so NaN and NULL compare equal.
     return [tuple(_normal(v) for v in rec) for rec in pdf[columns].itertuples(index=False)]
 
 
