@@ -8,12 +8,16 @@ session's shared work folder, and returns its result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake import schemas
 from gridlake.functions.calendar import DateLike
 from gridlake.operators import cleanse as cl
 from gridlake.operators import analytics, audit, gold, outliers, profiles, published, quality, scheduler, sketches
+from gridlake.plans import backfill, daily_run, merge, serving
 from gridlake.plans.store import Lakehouse
 from gridlake.session import work_folder
 from gridlake.sources import feed
@@ -332,3 +336,44 @@ def task_duration_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def restart_plan(spark: SparkSession, root: str) -> DataFrame:
     return scheduler.restart_plan(read_table(spark, root, "task_runs"))
+
+
+# runs that write the lakehouse --------------------------------------------------------
+
+def gated_daily_run(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
+                    enforce: bool = False) -> DataFrame:
+    """Raw gate, silver, silver gate, gold tables and gold gates per date."""
+    return daily_run.run_days(_lake(spark, "daily-run"), read_table(spark, root, "readings"),
+                              start, end, enforce=enforce)
+
+
+def catchup_backfill(spark: SparkSession, root: str, start: DateLike = None,
+                     end: DateLike = None) -> DataFrame:
+    """Run the gated chain for every date the scheduler log shows unfinished."""
+    return backfill.catch_up(_lake(spark, "backfill"), read_table(spark, root, "readings"),
+                             read_table(spark, root, "task_runs"), start, end)
+
+
+def late_revision_merge(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Silver built before ``cutoff`` with later revisions merged in.
+
+    Without a cutoff, the midpoint of the load history is used; the result
+    does not depend on it.
+    """
+    raw = read_table(spark, root, "readings")
+    if cutoff is None:
+        lo, hi = raw.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        cutoff = lo + (hi - lo) / 2 if lo is not None else _dt.datetime(1970, 1, 1)
+    return merge.late_revision_merge(_lake(spark, "merge"), raw, cutoff)
+
+
+def gold_sql_views(spark: SparkSession, root: str, query: str | None = None,
+                   args: dict | None = None) -> DataFrame:
+    """Register silver and the published gold tables as views and answer SQL."""
+    serving.register({
+        "silver": _silver(spark, root),
+        "production_daily": read_table(spark, root, "production_daily"),
+        "mix_daily": read_table(spark, root, "mix_daily"),
+        "accuracy_daily": read_table(spark, root, "accuracy_daily"),
+    })
+    return serving.answer(spark, query or serving.DASHBOARD_SUMMARY, args)
