@@ -1,0 +1,61 @@
+"""Keep the gold forecast-accuracy table current as silver rows stream in.
+
+The silver table written by :mod:`gridlake.streaming.silver` is itself read
+as a stream. Each micro-batch names the dates it touched; for those dates
+the accuracy rows are recomputed from the full silver table and the dates'
+gold partitions are replaced. Replacing is idempotent, so a batch replayed
+after a stop writes the same rows again, and the gold table always equals
+the batch forecast accuracy over the silver rows committed so far.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gridlake import schemas
+from gridlake.operators.gold import forecast_accuracy
+from gridlake.plans.store import Lakehouse
+from gridlake.session import ensure_checkpoint_dir
+
+
+class AccuracyRefresh:
+    """``foreachBatch`` handler: recompute and replace the touched dates."""
+
+    def __init__(self, lake: Lakehouse, silver_path: str, table: str = "accuracy_daily"):
+        self.lake = lake
+        self.silver_path = silver_path
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        days = [r.date for r in batch.select("date").distinct().collect() if r.date is not None]
+        if not days:
+            return
+        silver = batch.sparkSession.read.parquet(self.silver_path).where(F.col("date").isin(days))
+        self.lake.replace_days(forecast_accuracy(silver), "gold", self.table, days,
+                               schemas.ACCURACY_DAILY)
+
+
+def refresh_days(lake: Lakehouse, silver: DataFrame, days: list, table: str = "accuracy_daily") -> None:
+    """Recompute and replace gold accuracy of ``days`` from ``silver``.
+
+    A finished replay uses this for the dates of the keys it flushed. The
+    rows are checkpointed first, since ``silver`` may read the gold table's
+    own inputs.
+    """
+    if days:
+        rows = forecast_accuracy(silver.where(F.col("date").isin(days))).checkpoint(eager=True)
+        lake.replace_days(rows, "gold", table, days, schemas.ACCURACY_DAILY)
+
+
+def start_accuracy_refresh(spark, lake: Lakehouse, silver_path: str, checkpoint: str,
+                           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Follow the silver table and refresh gold accuracy for touched dates."""
+    ensure_checkpoint_dir(spark)
+    silver_stream = spark.readStream.schema(schemas.SILVER).parquet(silver_path)
+    lake.ensure("gold", "accuracy_daily", schemas.ACCURACY_DAILY)
+    writer = (silver_stream.writeStream.foreachBatch(AccuracyRefresh(lake, silver_path))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
