@@ -6,60 +6,37 @@ accepted row with the lowest ``reading_id`` survives, and the key is kept
 only if both measures are positive, as in the batch cleanse.
 
 Within one load, ids are not always in arrival order, so the first arrival
-is not necessarily the lowest id. The stream therefore holds each key's best
-row in state and emits it once no accepted row of the key can still come:
-when the watermark passes ``datetime + lateness``. The input arrives in
-``ingested_at`` order and readings never come before their hour, so by then
-every accepted row of the key has been seen. The output is append-only and
-final; state is bounded by the lateness window.
-
-The plan, per micro-batch:
-
-1. a filter for acceptance and the positive flag, in Spark (so NULL fails
-   and NaN passes, as in the batch cleanse);
-2. ``mapInPandas`` keeps the lowest id per key within each input partition,
-   so a key re-sent thousands of times reaches the shuffle as one row per
-   partition;
-3. ``applyInPandasWithState`` keyed by the natural key keeps the best row
-   seen so far and emits it on the key's event-time timeout.
-
-Measures cross the pandas stage as exact text, because pandas cannot tell
-NULL from NaN. Output goes to a date-partitioned file sink, which with the
-checkpoint gives exactly-once results across restarts. A bounded replay
-ends before the last keys time out; :func:`pending_survivors` computes those
-in batch from the last lateness window of the input.
+is not necessarily the lowest id; a key is final only when no accepted row
+of it can still come. The stream is a streaming aggregation grouped by the
+natural key, with the watermark on ``datetime`` (one of the grouping
+columns) and a delay of ``lateness``. In append mode Spark emits a key when
+the watermark passes its hour, and drops its state. The input arrives in
+``ingested_at`` order and readings never come before their hour, so at that
+point every accepted row of the key has been seen, and none is dropped as
+late. The aggregate is the same ``min_by`` as the batch cleanse: partial
+aggregation runs map-side, so a key re-sent thousands of times reaches the
+shuffle as one row per task, and state stays in the JVM and is bounded by
+the lateness window.
+
+Output goes to a date-partitioned file sink, which with the checkpoint gives
+exactly-once results across restarts. A bounded replay ends before the last
+keys are emitted; :func:`pending_survivors` computes those in batch from the
+last lateness window of the input.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridlake.operators.cleanse import SILVER_COLUMNS, cleanse, positive
+from gridlake.operators.cleanse import SILVER_COLUMNS, cleanse, keep_positive, survivors
 from gridlake.schemas import NATURAL_KEY
 
 DEFAULT_LATENESS = _dt.timedelta(days=3)
 
-CANDIDATE = T.StructType([
-    T.StructField("reading_id", T.LongType()),
-    T.StructField("actual_text", T.StringType()),
-    T.StructField("country_code", T.StringType()),
-    T.StructField("datetime", T.TimestampType()),
-    T.StructField("event_ms", T.LongType()),
-    T.StructField("forecast_text", T.StringType()),
-    T.StructField("production_type", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("ok", T.BooleanType()),
-])
-STATE = CANDIDATE
-
 
 def _interval(lateness: _dt.timedelta) -> str:
     return f"{int(lateness.total_seconds())} seconds"
@@ -71,68 +48,10 @@ def accepted(raw: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> Data
     return raw.where(F.col("date").isNotNull() & (F.col("ingested_at") <= bound))
 
 
-def _candidates(raw: DataFrame, lateness: _dt.timedelta) -> DataFrame:
-    return accepted(raw, lateness).select(
-        "reading_id", F.col("actual_load_mw").cast("string").alias("actual_text"),
-        "country_code", "datetime", F.unix_millis("datetime").alias("event_ms"),
-        F.col("forecast_load_mw").cast("string").alias("forecast_text"),
-        "production_type", "date", positive().alias("ok"))
-
-
-def _first_per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lowest id per key within one partition of one micro-batch."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    first = pdf.groupby(list(NATURAL_KEY), dropna=False, sort=False)["reading_id"].idxmin()
-    yield pdf.loc[first.to_numpy()]
-
-
-def _decider(lateness_ms: int):
-    names = [f.name for f in CANDIDATE.fields]
-
-    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            best = state.get
-            state.remove()
-            yield pd.DataFrame([best], columns=names)
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        row = pdf.loc[pdf["reading_id"].idxmin()]
-        best = (int(row["reading_id"]), row["actual_text"], row["country_code"],
-                row["datetime"].to_pydatetime(), int(row["event_ms"]), row["forecast_text"],
-                row["production_type"], row["date"], bool(row["ok"]))
-        if state.exists and state.get[0] <= best[0]:
-            best = tuple(state.get)
-        state.update(best)
-        # Emit once the watermark passes the key's horizon. The timeout is set
-        # on every call so it survives; a file arriving out of order may find
-        # the horizon passed already, and then waits for the next advance.
-        expires = best[4] + lateness_ms
-        state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs() + 1))
-    return decide
-
-
 def survivors_stream(raw_stream: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Silver rows of a raw stream, one per key, emitted when the key is final."""
-    reduced = _candidates(raw_stream, lateness).mapInPandas(_first_per_key, CANDIDATE)
-    decided = (reduced.withWatermark("datetime", _interval(lateness))
-               .groupBy(*NATURAL_KEY)
-               .applyInPandasWithState(_decider(int(lateness.total_seconds() * 1000)),
-                                       CANDIDATE, STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
-    return _silver_rows(decided)
-
-
-def _silver_rows(candidates: DataFrame) -> DataFrame:
-    return candidates.where("ok").select(
-        F.col("actual_text").cast("double").alias("actual_load_mw"), "country_code", "datetime",
-        F.col("forecast_text").cast("double").alias("forecast_load_mw"), "production_type", "date"
-    ).select(*SILVER_COLUMNS)
+    rows = accepted(raw_stream, lateness).withWatermark("datetime", _interval(lateness))
+    return keep_positive(survivors(rows)).select(*SILVER_COLUMNS)
 
 
 def start_silver(raw_stream: DataFrame, table_path: str, checkpoint: str,
