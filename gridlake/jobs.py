@@ -21,7 +21,7 @@ from gridlake.operators import analytics, audit, gold, outliers, profiles, publi
 from gridlake.plans import backfill, daily_run, merge, serving
 from gridlake.plans.store import Lakehouse
 from gridlake.session import ensure_checkpoint_dir, work_folder
-from gridlake.sources import feed
+from gridlake.sources import feed, synthetic
 from gridlake.sources.tables import read_table, table_path
 from gridlake.streaming import accuracy as s_accuracy
 from gridlake.streaming import hourly as s_hourly
@@ -449,3 +449,19 @@ def streaming_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     flushed = [r.date for r in pending.select("date").distinct().collect()]
     s_accuracy.refresh_days(lake, emitted.unionByName(pending), flushed)
     return lake.read("gold", "accuracy_daily", schema=schemas.ACCURACY_DAILY)
+
+
+# generated input ----------------------------------------------------------------------
+
+def synthetic_readings(spark: SparkSession, root: str, start: DateLike = None,
+                       end: DateLike = None, seed: int = 0) -> DataFrame:
+    """Generated hourly readings for every area's expected sources.
+
+    Dates default to the scheduler log's run dates, so the output grows with
+    the areas and the days the pipeline covers.
+    """
+    if start is None or end is None:
+        lo, hi = read_table(spark, root, "task_runs").agg(
+            F.min("logical_date"), F.max("logical_date")).first()
+        start, end = start or lo, end or hi
+    return synthetic.synthetic_readings(read_table(spark, root, "areas"), start, end, seed)
