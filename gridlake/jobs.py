@@ -415,7 +415,8 @@ def _silver_stream_run(spark: SparkSession, root: str, folder: str) -> tuple[Dat
     query = s_silver.start_silver(s_ingest.readings_stream(spark, source, glob),
                                   f"{folder}/silver", f"{folder}/checkpoint-silver")
     query.awaitTermination()
-    emitted = spark.read.parquet(f"{folder}/silver").select(*schemas.SILVER.fieldNames())
+    emitted = spark.read.schema(schemas.SILVER).parquet(f"{folder}/silver").select(
+        *schemas.SILVER.fieldNames())
     pending = s_silver.pending_survivors(read_table(spark, root, "readings"), emitted,
                                          s_silver.final_watermark(query))
     return emitted, pending.checkpoint(eager=True)
@@ -434,7 +435,7 @@ def streaming_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     query = s_hourly.start_hourly_totals(s_ingest.readings_stream(spark, source, glob),
                                          f"{folder}/hourly", f"{folder}/checkpoint")
     query.awaitTermination()
-    emitted = spark.read.parquet(f"{folder}/hourly")
+    emitted = spark.read.schema(s_hourly.HOURLY_TOTALS).parquet(f"{folder}/hourly")
     rest = s_hourly.flush_open_windows(read_table(spark, root, "readings"), emitted)
     return emitted.unionByName(rest)
 

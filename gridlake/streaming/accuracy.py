@@ -32,7 +32,8 @@ class AccuracyRefresh:
         days = [r.date for r in batch.select("date").distinct().collect() if r.date is not None]
         if not days:
             return
-        silver = batch.sparkSession.read.parquet(self.silver_path).where(F.col("date").isin(days))
+        silver = batch.sparkSession.read.schema(schemas.SILVER).parquet(self.silver_path).where(
+            F.col("date").isin(days))
         self.lake.replace_days(forecast_accuracy(silver), "gold", self.table, days,
                                schemas.ACCURACY_DAILY)
 

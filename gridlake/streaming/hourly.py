@@ -19,12 +19,19 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.streaming.silver import DEFAULT_LATENESS, _interval
 
 HOUR = "1 hour"
 
+HOURLY_TOTALS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("country_code", T.StringType()), T.StructField("readings", T.LongType()),
+    T.StructField("total_actual_mw", T.DoubleType()),
+])
+
 
 def counted(raw: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Rows that count toward their hour's total."""

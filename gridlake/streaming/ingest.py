@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlake.schemas import READING_FEED, READINGS
+from gridlake.schemas import RAW_INGESTED, READING_FEED, READINGS
 from gridlake.sources.feed import parse_feed
 
 
@@ -60,6 +60,6 @@ def start_raw_ingest(feed: DataFrame, table_path: str, checkpoint: str,
 
 def read_raw(spark: SparkSession, table_path: str) -> DataFrame:
     """Committed rows of a streamed raw table, in the raw ingest's column order."""
-    df = spark.read.parquet(table_path)
+    df = spark.read.schema(RAW_INGESTED).parquet(table_path)
     return df.select("record_id", "actual_load_mw", "country_code", "datetime",
                      "forecast_load_mw", "production_type", "date")
