@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same
+from support import assert_same
 
 from gridlake import jobs, sqlcheck
 from gridlake.operators import quality

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from support import assert_same
 
 from gridlake import jobs, sqlcheck
 

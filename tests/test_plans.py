@@ -7,7 +7,7 @@ import math
 import tempfile
 
 import pytest
-from conftest import duck
+from support import duck
 from pyspark.sql import functions as F
 
 from gridlake import jobs, schemas
