@@ -466,3 +466,47 @@ def synthetic_readings(spark: SparkSession, root: str, start: DateLike = None,
             F.min("logical_date"), F.max("logical_date")).first()
         start, end = start or lo, end or hi
     return synthetic.synthetic_readings(read_table(spark, root, "areas"), start, end, seed)
+
+
+# single steps of the cleanse and the catalog -------------------------------------------
+
+def day_scan(spark: SparkSession, root: str, day: DateLike = None) -> DataFrame:
+    """Raw readings of one run date (default: the latest), read by date filter."""
+    raw = read_table(spark, root, "readings")
+    if day is None:
+        day = raw.agg(F.max("date")).first()[0]
+    return cl.in_range(raw, day, day)
+
+
+def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per natural key: the values of its lowest reading_id, valid or not."""
+    return cl.survivors(cl.in_range(read_table(spark, root, "readings"))).select(
+        "reading_id", *schemas.SILVER.fieldNames())
+
+
+def positive_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings whose actual and forecast are both above zero."""
+    return cl.keep_positive(read_table(spark, root, "readings"))
+
+
+def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Create, fill by SQL, read back, mark and purge an unpartitioned table.
+
+    Loads are registered in ``ops.loads`` with a SQL ``INSERT ... SELECT``
+    from the raw readings, counted back, marked with a table property, and
+    then the table is purged and its namespace dropped. Returns each step's
+    observed value.
+    """
+    lake = _lake(spark, "lifecycle")
+    lake.ensure("ops", "loads", schemas.LOAD_REGISTRY, partition_by=None)
+    read_table(spark, root, "readings").createOrReplaceTempView("lifecycle_readings")
+    spark.sql(f"INSERT INTO {lake.name('ops', 'loads')} "
+              "SELECT load_id, CAST(count(*) AS STRING) FROM lifecycle_readings GROUP BY load_id")
+    inserted = spark.table(lake.name("ops", "loads")).count()
+    lake.set_property("ops", "loads", "retention", "purge")
+    marked = int(lake.properties("ops", "loads").get("retention") == "purge")
+    lake.drop_all()
+    exists = int(spark.catalog.databaseExists(lake.namespace("ops")))
+    spark.catalog.dropTempView("lifecycle_readings")
+    return spark.createDataFrame([("inserted_rows", inserted), ("marked_for_purge", marked),
+                                  ("namespace_exists_after_purge", exists)], "step string, value long")

@@ -156,6 +156,14 @@ class Lakehouse:
                 done.append(view)
         return done
 
+    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
+        """Set a table property (for example before a purge)."""
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def properties(self, layer: str, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
+        return {r.key: r.value for r in rows}
+
     # teardown --------------------------------------------------------------
     def drop(self, layer: str, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)} PURGE")

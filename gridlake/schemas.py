@@ -111,6 +111,9 @@ RUN_REPORT = _struct(
     ("date", DT), ("table_name", S), ("rows", L), ("passed", B), ("blocked", B),
 )
 
+# Register of raw loads: one row per load with its row count as text.
+LOAD_REGISTRY = _struct(("id", L), ("data", S))
+
 # Input tables by file name.
 INPUT_TABLES = {
     "readings": READINGS,

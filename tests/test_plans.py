@@ -154,3 +154,9 @@ def test_dashboard_sql_binds_parameters(spark, small):
     out = serving.answer(spark, "SELECT count(*) AS n FROM production_daily WHERE country_code = :c",
                          {"c": "ES"}).first()
     assert out.n >= 0
+
+
+def test_table_lifecycle_steps(spark, small):
+    steps = dict(jobs.table_lifecycle(spark, small).collect())
+    loads = read_table(spark, small, "readings").select("load_id").distinct().count()
+    assert steps == {"inserted_rows": loads, "marked_for_purge": 1, "namespace_exists_after_purge": 0}
