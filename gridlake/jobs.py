@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from gridlake import schemas
 from gridlake.functions.calendar import DateLike
 from gridlake.operators import cleanse as cl
-from gridlake.operators import analytics, audit, gold, outliers, profiles, published, quality, scheduler, sketches
+from gridlake.operators import (
+    analytics, audit, gold, outliers, profiles, published, quality, scheduler, sketches,
+)
 from gridlake.plans import backfill, daily_run, merge, serving
 from gridlake.plans.store import Lakehouse
 from gridlake.session import ensure_checkpoint_dir, work_folder
@@ -231,115 +233,142 @@ def stale_gold_days(spark: SparkSession, root: str) -> DataFrame:
 # analytics over silver ---------------------------------------------------------------
 
 def monthly_production(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly production per area: total, reporting days and mean daily total."""
     return analytics.monthly_production(_silver(spark, root))
 
 
 def monthly_energy_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's share of its area's monthly production."""
     return analytics.monthly_energy_mix(_silver(spark, root))
 
 
 def country_hourly_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and day, the hour with the highest load summed over sources."""
     return analytics.country_hourly_peak(_silver(spark, root))
 
 
 def hourly_error_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error by UTC hour of day per area, over all readings."""
     return analytics.hourly_error_profile(_silver(spark, root))
 
 
 def production_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each area's daily production against the previous calendar day."""
     return analytics.production_day_over_day(_silver(spark, root))
 
 
 def source_rank_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each source within its area-day by production; the leader ranks 1."""
     return analytics.source_rank_per_country(gold.energy_mix(_silver(spark, root)))
 
 
 def country_share_of_total(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's share of all areas' production on the same day."""
     return analytics.country_share_of_total(_silver(spark, root))
 
 
 def production_rollup(spark: SparkSession, root: str, start: DateLike = None,
                       end: DateLike = None) -> DataFrame:
+    """Production by area and source, by area, by source and overall."""
     return analytics.production_rollup(_silver(spark, root, start, end))
 
 
 def local_day_production(spark: SparkSession, root: str) -> DataFrame:
+    """Daily production per area by the area's local calendar day."""
     return analytics.local_day_production(_silver(spark, root), read_table(spark, root, "areas"))
 
 
 def renewable_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of renewable sources in each area's production."""
     return analytics.renewable_share_daily(_silver(spark, root))
 
 
 def load_duration_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly load per area ranked highest first, with its exceedance."""
     return analytics.load_duration_curve(_silver(spark, root))
 
 
 def ramp_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Largest hour-to-hour rise and fall per area, source and day."""
     return analytics.ramp_rates(_silver(spark, root))
 
 
 def forecast_skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Daily skill of the forecast against same-hour-yesterday per area."""
     return analytics.forecast_skill_vs_persistence(_silver(spark, root))
 
 
 def weighted_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted absolute percentage error per area and day."""
     return analytics.weighted_forecast_error(_silver(spark, root))
 
 
 def daily_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Mean over peak hourly load per area and day."""
     return analytics.daily_load_factor(_silver(spark, root))
 
 
 def typical_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hourly load per area, month and hour of day."""
     return analytics.typical_daily_profile(_silver(spark, root))
 
 
 def energy_mix_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per area-day with each source's production as a column."""
     return analytics.energy_mix_pivot(_silver(spark, root))
 
 
 def gap_fill_interpolation(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
+    """Interpolated readings for short gaps in each hourly series."""
     return analytics.gap_fill_interpolation(_silver(spark, root), max_gap_hours)
 
 
 # sketches, outliers and models ------------------------------------------------------
 
 def approx_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of readings per area and source."""
     return sketches.approx_load_quantiles(_silver(spark, root))
 
 
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, raw rows and an estimate of distinct natural keys."""
     return sketches.approx_distinct_keys(read_table(spark, root, "readings"))
 
 
 def approx_heavy_keys(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
+    """Natural keys holding at least ``phi`` of all raw rows."""
     return sketches.approx_heavy_keys(read_table(spark, root, "readings"), phi)
 
 
 def sigma_clip_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Readings removed by iterative k-sigma clipping per area-source series."""
     return outliers.sigma_clip_outliers(_silver(spark, root), k)
 
 
 def load_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Area-days clustered by the shape of their 24-hour load profile."""
     return profiles.load_profile_clusters(_silver(spark, root), k)
 
 
 def forecast_correction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the forecast before and after a learned bias correction."""
     return profiles.forecast_correction_model(_silver(spark, root))
 
 
 # scheduler log --------------------------------------------------------------------
 
 def date_completion_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date of the scheduler log: succeeded tasks, failed and running tries."""
     return scheduler.date_completion_status(read_table(spark, root, "task_runs"))
 
 
 def task_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per scheduler task: tries, failures and durations of finished tries."""
     return scheduler.task_duration_stats(read_table(spark, root, "task_runs"))
 
 
 def restart_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks of each run date that must run again, with their next try number."""
     return scheduler.restart_plan(read_table(spark, root, "task_runs"))
 
 
