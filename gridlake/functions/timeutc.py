@@ -42,6 +42,12 @@ def hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def at_utc_hour(day: Column | str, hour: Column | str) -> Column:
+    """The instant of ``hour`` (0 to 23) UTC on ``day``."""
+    days = F.unix_date(_col(day)).cast("long")
+    return F.timestamp_micros(days * F.lit(MICROS_PER_DAY) + _col(hour) * F.lit(MICROS_PER_HOUR))
+
+
 def utc_month(day: Column | str) -> Column:
     """First day of the month of a ``DATE`` (dates carry no zone)."""
     return F.trunc(_col(day), "month")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.calendar import DateLike, as_date, calendar_of
-from gridlake.functions.timeutc import MICROS_PER_HOUR, parse_utc_text, utc_date
+from gridlake.functions.timeutc import MICROS_PER_HOUR, at_utc_hour, parse_utc_text, utc_date
 from gridlake.operators.cleanse import cleanse
 from gridlake.schemas import NATURAL_KEY, SOURCES
 
@@ -96,8 +96,7 @@ def missing_hours_report(raw: DataFrame, areas: DataFrame, start: DateLike = Non
         "date", "country_code",
         F.explode(F.array_distinct("production_types")).alias("production_type"),
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    micros = F.unix_date("date").cast("long") * F.lit(24 * MICROS_PER_HOUR) + F.col("hour") * F.lit(MICROS_PER_HOUR)
-    grid = grid.select("date", F.timestamp_micros(micros).alias("datetime"),
+    grid = grid.select("date", at_utc_hour("date", "hour").alias("datetime"),
                        "country_code", "production_type")
     silver = cleanse(raw, start, end).select(*NATURAL_KEY)
     cond = [F.col(f"g.{c}") == F.col(f"s.{c}") for c in NATURAL_KEY]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.calendar import DateLike, as_date
-from gridlake.functions.timeutc import MICROS_PER_HOUR
+from gridlake.functions.timeutc import at_utc_hour
 
 # Generated value ranges: actual load uniform in [500, 8000) MW; the forecast
 # is the actual times a factor uniform in [0.95, 1.05).
@@ -39,8 +39,7 @@ def synthetic_readings(areas: DataFrame, start: DateLike, end: DateLike, seed: i
     flo, fhi = FORECAST_FACTOR
     actual = F.lit(lo) + F.lit(hi - lo) * seeded_uniform(seed, *ident, F.lit("actual"))
     factor = F.lit(flo) + F.lit(fhi - flo) * seeded_uniform(seed, *ident, F.lit("forecast"))
-    micros = F.unix_date("date").cast("long") * F.lit(24 * MICROS_PER_HOUR) + F.col("hour") * F.lit(MICROS_PER_HOUR)
     return hours.select(
         actual.alias("actual_load_mw"), "country_code",
-        F.timestamp_micros(micros).alias("datetime"),
+        at_utc_hour("date", "hour").alias("datetime"),
         (actual * factor).alias("forecast_load_mw"), "production_type", "date")

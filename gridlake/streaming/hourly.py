@@ -66,7 +66,8 @@ def start_hourly_totals(raw_stream: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
-def flush_open_windows(raw: DataFrame, emitted: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+def flush_open_windows(raw: DataFrame, emitted: DataFrame,
+                       lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Windows a finished replay has not emitted yet, computed in batch.
 
     Only rows within ``lateness`` plus one hour of the latest event time are
