@@ -160,3 +160,29 @@ def test_table_lifecycle_steps(spark, small):
     steps = dict(jobs.table_lifecycle(spark, small).collect())
     loads = read_table(spark, small, "readings").select("load_id").distinct().count()
     assert steps == {"inserted_rows": loads, "marked_for_purge": 1, "namespace_exists_after_purge": 0}
+
+
+def test_range_run_equals_single_day_runs(spark, small):
+    raw = read_table(spark, small, "readings")
+    whole = _lake(spark)
+    report = _table(daily_run.run_days(whole, raw))
+    days = sorted({r[0] for r in report})
+    single = _lake(spark)
+    parts = []
+    for d in days:
+        parts += _table(daily_run.run_days(single, raw, d, d))
+    assert sorted(parts, key=lambda r: tuple((v is None, str(v)) for v in r)) == report
+    for layer, t in (("silver", "readings"), ("gold", "mix_daily"), ("gold", "accuracy_daily")):
+        assert _table(whole.read(layer, t)) == _table(single.read(layer, t))
+
+
+def test_clock_change_day_keeps_24_utc_hours(spark):
+    # Readings made up for the test: every UTC hour of the European spring-forward day.
+    day = dt.date(2026, 3, 29)
+    rows = [(h + 1, day, h, "DE", "Wind", 100.0 + h, 100.0, 1) for h in range(24)]
+    silver = cl.cleanse(_readings(spark, rows))
+    assert silver.select("datetime").distinct().count() == 24
+    local = jobs.analytics.local_day_production(silver, spark.createDataFrame(
+        [("DE", "Germany", "Europe/Berlin", ["Wind"], dt.date(2020, 1, 1))], schemas.AREAS))
+    hours = {r.local_date: r.hours for r in local.collect()}
+    assert hours == {dt.date(2026, 3, 29): 22, dt.date(2026, 3, 30): 2}
