@@ -26,11 +26,20 @@ def _key() -> Column:
 
 
 def duplicate_key_report(raw: DataFrame) -> DataFrame:
-    """Natural keys with more than one raw row, and how they repeat."""
-    return (raw.groupBy(*NATURAL_KEY)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("reading_id").alias("distinct_ids"),
-                 F.count_distinct("load_id").alias("distinct_loads"))
+    """Natural keys with more than one raw row, and how they repeat.
+
+    Rows that share a ``reading_id`` are exact copies, so the first step
+    collapses copies per (key, id), with its partial step map-side. The second
+    step per key then counts ids directly and keeps the key's small set of
+    loads. No row is expanded for the two distinct counts, and a key re-sent
+    thousands of times is spread over the first step's (key, id) groups.
+    """
+    per_id = raw.groupBy(*NATURAL_KEY, "reading_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("load_id").alias("load_id"))
+    return (per_id.groupBy(*NATURAL_KEY)
+            .agg(F.sum("copies").alias("rows"),
+                 F.count(F.lit(1)).alias("distinct_ids"),
+                 F.size(F.collect_set("load_id")).cast("long").alias("distinct_loads"))
             .where(F.col("rows") > 1))
 
 

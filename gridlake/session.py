@@ -16,11 +16,12 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "gridlake") -> SparkSession:
+                  app_name: str = "gridlake", driver_memory: str = "8g") -> SparkSession:
     """Start (or reuse) a local session tuned for small data.
 
-    Adaptive execution stays on so shuffle partitions coalesce and skewed
-    joins split at runtime. When no checkpoint folder is configured, a fresh
+    In local mode the driver is the only executor, so ``driver_memory`` is the
+    memory of the whole job. Adaptive execution stays on so shuffle
+    partitions coalesce and skewed joins split at runtime. When no checkpoint folder is configured, a fresh
     one is taken under the system temporary folder; that is only right on a
     single machine, which is what a local session is.
     """
@@ -28,6 +29,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
