@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.streaming.silver import DEFAULT_LATENESS, _interval
+from gridlake.streaming.state import start_with_state_partitions
 
 HOUR = "1 hour"
 
@@ -57,13 +58,14 @@ def hourly_totals_stream(raw_stream: DataFrame, lateness: _dt.timedelta = DEFAUL
 
 def start_hourly_totals(raw_stream: DataFrame, table_path: str, checkpoint: str,
                         lateness: _dt.timedelta = DEFAULT_LATENESS,
-                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                        available_now: bool = True, interval: str = "1 minute",
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Append closed hourly windows to the table at ``table_path``."""
     writer = (hourly_totals_stream(raw_stream, lateness).writeStream.format("parquet")
               .option("path", table_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_with_state_partitions(raw_stream.sparkSession, writer.start, state_partitions)
 
 
 def flush_open_windows(raw: DataFrame, emitted: DataFrame,

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.operators.cleanse import SILVER_COLUMNS, cleanse, keep_positive, survivors
 from gridlake.schemas import NATURAL_KEY
+from gridlake.streaming.state import start_with_state_partitions
 
 DEFAULT_LATENESS = _dt.timedelta(days=3)
 
@@ -56,13 +57,13 @@ def survivors_stream(raw_stream: DataFrame, lateness: _dt.timedelta = DEFAULT_LA
 
 def start_silver(raw_stream: DataFrame, table_path: str, checkpoint: str,
                  lateness: _dt.timedelta = DEFAULT_LATENESS, available_now: bool = True,
-                 interval: str = "1 minute") -> StreamingQuery:
+                 interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Append the silver rows of ``raw_stream`` to the silver table at ``table_path``."""
     writer = (survivors_stream(raw_stream, lateness).writeStream.format("parquet")
               .partitionBy("date").option("path", table_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_with_state_partitions(raw_stream.sparkSession, writer.start, state_partitions)
 
 
 def final_watermark(query: StreamingQuery) -> _dt.datetime | None:

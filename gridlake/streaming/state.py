@@ -1,0 +1,31 @@
+"""Sizing of streaming state.
+
+A stateful stream fixes its number of state partitions when it first
+starts, from ``spark.sql.shuffle.partitions``, and keeps it for the life of
+its checkpoint. Batch jobs on the same session may want a different shuffle
+width, so the stream is started with its own value: by default the
+cluster's default parallelism, one state partition per core. The session
+setting is restored right after the query has started, since the query
+takes its own copy of the session configuration when it starts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_with_state_partitions(spark: SparkSession, start: Callable[[], StreamingQuery],
+                                partitions: int | None = None) -> StreamingQuery:
+    """Run ``start`` with ``partitions`` state partitions for the new query."""
+    count = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(count))
+    try:
+        return start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
