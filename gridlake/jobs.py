@@ -9,6 +9,7 @@ session's shared work folder, and returns its result as a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from gridlake.streaming import ingest as s_ingest
 from gridlake.streaming import silver as s_silver
 
 
+LOG = logging.getLogger("gridlake")
+
+
 def _lake(spark: SparkSession, purpose: str) -> Lakehouse:
     return Lakehouse.fresh(spark, work_folder(spark, purpose))
 
@@ -42,11 +46,18 @@ def _silver(spark: SparkSession, root: str, start: DateLike = None, end: DateLik
 # ingest and cleanse -------------------------------------------------------------
 
 def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the landing feed into typed raw rows and append them to raw."""
+    """Parse the landing feed into typed raw rows and append them to raw.
+
+    Logs how many records carried a timestamp that did not parse (their
+    ``datetime`` and ``date`` are NULL).
+    """
     lake = _lake(spark, "raw-ingest")
     parsed = feed.parse_feed(read_table(spark, root, "reading_feed"))
     lake.append(parsed, "raw", "readings", schemas.RAW_INGESTED)
-    return lake.read("raw", "readings", schema=schemas.RAW_INGESTED)
+    stored = lake.read("raw", "readings", schema=schemas.RAW_INGESTED)
+    unparsed = feed.unparsed_records(stored).first()[0]
+    LOG.info("raw ingest: %d record(s) with an unparseable timestamp", unparsed)
+    return stored
 
 
 def raw_ingest_unparsed(spark: SparkSession, root: str) -> DataFrame:

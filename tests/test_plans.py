@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import tempfile
 
 import pytest
@@ -186,3 +187,39 @@ def test_clock_change_day_keeps_24_utc_hours(spark):
         [("DE", "Germany", "Europe/Berlin", ["Wind"], dt.date(2020, 1, 1))], schemas.AREAS))
     hours = {r.local_date: r.hours for r in local.collect()}
     assert hours == {dt.date(2026, 3, 29): 22, dt.date(2026, 3, 30): 2}
+
+
+def _mtimes(folder):
+    out = {}
+    for base, _, files in os.walk(folder):
+        for f in files:
+            out[os.path.join(base, f)] = os.path.getmtime(os.path.join(base, f))
+    return out
+
+
+def test_resume_runs_only_planned_tasks(spark, medium):
+    from gridlake.plans import restart
+
+    raw = read_table(spark, medium, "readings")
+    d1, d2, d3 = dt.date(2026, 3, 15), dt.date(2026, 3, 16), dt.date(2026, 3, 17)
+    lake = _lake(spark)
+    daily_run.run_days(lake, raw, d1, d2)
+    t = dt.datetime(2026, 3, 18)
+    # A scheduler log made up for the test.
+    log = [(i, d1, n, 1, "success", t, t) for i, n in enumerate(schemas.TASKS) if n != "mix_check"]
+    log += [(100, d1, "mix_check", 1, "failed", t, t)]
+    log += [(200 + i, d2, n, 1, "success", t, t) for i, n in enumerate(schemas.TASKS[:2])]
+    log += [(300, d2, "silver_write", 1, "running", t, None)]
+    log += [(400, d3, "raw_write", 1, "success", t, t)]
+    task_runs = spark.createDataFrame(log, schemas.TASK_RUNS)
+    production_d1 = _mtimes(f"{lake.location}/gold/production_daily/date={d1}")
+    assert production_d1
+    tries = {(r.logical_date, r.task_name): (r.try_number, r.state)
+             for r in restart.resume(lake, raw, task_runs).collect()}
+    assert {k for k in tries if k[0] == d1} == {(d1, "mix_check")}
+    assert tries[(d1, "mix_check")][0] == 2
+    assert tries[(d2, "silver_write")] == (2, "success")
+    assert {k[1] for k in tries if k[0] == d2} == set(schemas.TASKS[2:])
+    assert (d3, "raw_write") not in tries and tries[(d3, "raw_check")] == (1, "success")
+    assert _mtimes(f"{lake.location}/gold/production_daily/date={d1}") == production_d1
+    assert lake.read("ops", "task_log").count() == len(tries)
