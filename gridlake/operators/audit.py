@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.calendar import DateLike, as_date, calendar_of
-from gridlake.functions.timeutc import MICROS_PER_HOUR, at_utc_hour, parse_utc_text, utc_date
+from gridlake.functions.timeutc import (
+    MICROS_PER_HOUR, at_utc_hour, hour_start, parse_utc_text, utc_date,
+)
 from gridlake.operators.cleanse import cleanse
 from gridlake.schemas import NATURAL_KEY, SOURCES
 
@@ -170,7 +172,8 @@ def feed_batch_audit(feed: DataFrame, areas: DataFrame, late_hours: int = 48) ->
     codes = areas.select(F.col("country_code").alias("known")).where(F.col("known").isNotNull())
     rows = rows.join(codes, rows["country_code"] == codes["known"], "left")
     bad_measure = ~F.coalesce((F.col("actual_load_mw") > 0) & (F.col("forecast_load_mw") > 0), F.lit(False))
-    deadline = F.timestamp_micros(F.unix_micros("ts") + F.lit((late_hours + 1) * MICROS_PER_HOUR))
+    hour_end = F.unix_micros(hour_start("ts")) + F.lit(MICROS_PER_HOUR)
+    deadline = F.timestamp_micros(hour_end + F.lit(late_hours * MICROS_PER_HOUR))
     late = F.coalesce(F.col("received_at") > deadline, F.lit(False))
     return rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"),

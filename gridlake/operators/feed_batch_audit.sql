@@ -18,6 +18,7 @@ SELECT batch_id, count(*) AS records,
        count(*) FILTER (WHERE ts IS NULL) AS bad_datetime,
        count(*) FILTER (WHERE NOT coalesce(actual_load_mw > 0 AND forecast_load_mw > 0, false)) AS bad_measure,
        count(*) FILTER (WHERE country_code IS NULL OR country_code NOT IN (SELECT country_code FROM areas WHERE country_code IS NOT NULL)) AS unknown_area,
-       count(*) FILTER (WHERE ts IS NOT NULL AND timezone('UTC', received_at) > ts + INTERVAL 49 HOUR) AS late,
+       count(*) FILTER (WHERE ts IS NOT NULL
+                        AND timezone('UTC', received_at) > date_trunc('hour', ts) + INTERVAL 49 HOUR) AS late,
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM t GROUP BY batch_id
