@@ -22,6 +22,7 @@ def test_report_matches_sql(spark, medium, name):
 
 
 def test_missing_day_fails_and_enforce_names_it(spark):
+    # Readings made up for the test: two days with data around one without.
     readings = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 3)), (3, None)],
         "reading_id long, date date")
@@ -42,6 +43,7 @@ def test_explicit_range_reports_days_without_data(spark):
 
 
 def test_share_sum_is_one_sided(spark):
+    # A published mix made up for the test: shares summing to 0.98, 1.0, 2.0 and NULL.
     mix = spark.createDataFrame([
         (dt.date(2024, 1, 1), "ES", "Solar", 0.98),
         (dt.date(2024, 1, 1), "PT", "Solar", 1.0),
@@ -56,6 +58,7 @@ def test_share_sum_is_one_sided(spark):
 
 
 def test_coverage_counts_null_code_once(spark):
+    # Published rows made up for the test, with a NULL and a lower-case code.
     prod = spark.createDataFrame([
         (dt.date(2024, 1, 1), "ES"), (dt.date(2024, 1, 1), None), (dt.date(2024, 1, 1), None),
         (dt.date(2024, 1, 1), "es"),

@@ -44,6 +44,7 @@ def _table(df):
 
 
 def test_gated_run_blocks_only_what_follows(spark):
+    # Raw readings made up for the test.
     raw = _readings(spark, [
         (1, D1, 0, "ES", "Solar", 100.0, 110.0, 1),   # D1: silver passes, gold gates fail
         (2, D3, 0, "ES", "Solar", -5.0, 10.0, 1),     # D3: raw passes, silver empty
@@ -134,6 +135,7 @@ def test_late_revision_merge_follows_newest_rule(spark, medium):
 
 def test_restart_plan_follows_dependencies(spark):
     t = dt.datetime(2024, 1, 1)
+    # A scheduler log made up for the test.
     log = spark.createDataFrame([
         (1, D1, name, 1, "success", t, t) for name in schemas.TASKS if name != "mix_check"
     ] + [

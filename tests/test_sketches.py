@@ -90,6 +90,7 @@ def _clip_by_hand(pdf: pd.DataFrame, k: float) -> dict:
 
 
 def test_sigma_clip_matches_brute_force(spark):
+    # Series made up for the test: normal readings plus outliers and a NaN.
     rng = np.random.default_rng(3)
     rows = []
     start = dt.datetime(2024, 1, 1)
