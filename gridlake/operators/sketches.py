@@ -5,13 +5,15 @@
 * Distinct keys per day use HyperLogLog (``hll_sketch_agg``) with 2^14
   registers; days whose estimate is small are recounted exactly, so small
   counts are exact.
-* Heavy keys are counted per key with a partially aggregated ``groupBy``:
-  the shuffle carries one (key, count) pair per task and key, the counts are
-  exact, and only keys above the threshold are returned.
+* Heavy keys come from a count-min sketch built with Spark aggregates; only
+  rows whose sketch estimate reaches the threshold are then counted exactly,
+  so the shuffle carries candidate keys, not every distinct key.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,14 +69,49 @@ def approx_distinct_keys(raw: DataFrame, lg_k: int = HLL_LG_K, exact_below: int
                       F.try_divide(F.col("raw_rows"), keys).cast("double").alias("approx_duplication"))
 
 
-def approx_heavy_keys(raw: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Natural keys holding at least ``phi`` of all raw rows.
+def _buckets(depth: int, width: int) -> list:
+    """One bucket per hash row of the count-min sketch, from the natural key."""
+    return [F.pmod(F.xxhash64(F.lit(i), *NATURAL_KEY), F.lit(width)).cast("int") for i in range(depth)]
+
 
-    Counts are exact, which satisfies any error bound; the total row count
-    is one aggregate collected to the driver to set the threshold.
+def count_min_sketch(raw: DataFrame, depth: int, width: int) -> list[list[int]]:
+    """Row counts per (hash row, bucket): a count-min sketch of the natural keys.
+
+    The explode feeds a hash aggregate in the same stage, so each task sends
+    at most ``depth * width`` partial counts; the sketch reaching the driver
+    has that fixed size, whatever the data.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("row"), b.alias("bucket"))
+                      for i, b in enumerate(_buckets(depth, width))])
+    counts = (raw.select(F.explode(cells).alias("c"))
+              .groupBy(F.col("c.row").alias("row"), F.col("c.bucket").alias("bucket"))
+              .agg(F.count(F.lit(1)).alias("n")).collect())
+    table = [[0] * width for _ in range(depth)]
+    for r in counts:
+        table[r.row][r.bucket] = r.n
+    return table
+
+
+def approx_heavy_keys(raw: DataFrame, phi: float = 0.01, depth: int = 4,
+                      width: int | None = None) -> DataFrame:
+    """Natural keys holding at least ``phi`` of all raw rows, with their row counts.
+
+    A count-min sketch (``depth`` hashes, ``width`` buckets, by default 8/phi)
+    never underestimates a key, so every row whose sketch estimate reaches
+    ``phi * N`` is kept as a candidate: all rows of heavy keys, plus the few
+    light keys that share crowded buckets in every hash. Candidates are
+    counted exactly with a partially aggregated ``groupBy``. The result holds
+    exactly the keys at or above the threshold with exact counts, and the
+    shuffle carries candidate keys only, not every distinct key.
     """
-    total = raw.count()
-    counts = raw.groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).alias("approx_rows"))
-    heavy = counts.where(F.col("approx_rows") >= F.lit(phi * total))
+    width = width or max(64, math.ceil(8 / phi))
+    table = count_min_sketch(raw, depth, width)
+    total = sum(table[0])
+    threshold = phi * total
+    estimate = F.least(*[F.element_at(F.lit(table[i]), b + 1)
+                         for i, b in enumerate(_buckets(depth, width))])
+    counts = (raw.where(estimate >= F.lit(threshold)).groupBy(*NATURAL_KEY)
+              .agg(F.count(F.lit(1)).alias("approx_rows")))
+    heavy = counts.where(F.col("approx_rows") >= F.lit(threshold))
     return heavy.select(*NATURAL_KEY, "approx_rows",
                         (F.col("approx_rows") / F.lit(float(max(total, 1)))).alias("share"))
