@@ -44,22 +44,32 @@ def merge_late(lake: Lakehouse, raw: DataFrame, cutoff: _dt.datetime,
     Every key with a late reading is decided again from all readings of that
     key, so a late re-sent copy of an old reading never overrides a newer
     revision: the key takes its newest reading (update or insert), or is
-    deleted when that reading fails the positive test. Only the dates of
-    late keys are read and rewritten. The merged rows are checkpointed
-    before their partitions are replaced, because they are computed from
-    those very partitions.
+    deleted when that reading fails the positive test. A key with a time
+    lives on that time's date, so only the late dates are read; rows without
+    a time may carry any date and are read wherever they are. Every date that
+    holds a late key's old or new row is rewritten, and no other. The merged
+    rows are checkpointed before their partitions are replaced, because they
+    are computed from those very partitions.
     """
     ensure_checkpoint_dir(lake.spark)
     dated = raw.where(F.col("date").isNotNull())
-    late_keys = dated.where(F.col("ingested_at") >= F.lit(cutoff)).select(*NATURAL_KEY, "date").distinct()
-    days = sorted(r.date for r in late_keys.select("date").distinct().collect())
-    if not days:
+    late_keys = dated.where(F.col("ingested_at") >= F.lit(cutoff)).select(*NATURAL_KEY).distinct()
+    late_days = sorted(r.date for r in dated.where(F.col("ingested_at") >= F.lit(cutoff))
+                       .select("date").distinct().collect())
+    if not late_days:
         return []
-    affected = dated.where(F.col("date").isin(days))
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"k.{k}")) for k in NATURAL_KEY]
-    history = affected.alias("a").join(late_keys.alias("k"), cond, "left_semi")
-    newest = newest_rows(history)
-    target = lake.read("silver", table, schema=schemas.SILVER).where(F.col("date").isin(days))
+
+    def of_late_keys(df: DataFrame) -> DataFrame:
+        near = df.where(F.col("date").isin(late_days) | F.col("datetime").isNull())
+        cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"k.{k}")) for k in NATURAL_KEY]
+        return near.alias("a").join(late_keys.alias("k"), cond, "left_semi")
+
+    newest = newest_rows(of_late_keys(dated))
+    stored = lake.read("silver", table, schema=schemas.SILVER)
+    old_days = [r.date for r in of_late_keys(stored).select("date").distinct().collect()]
+    new_days = [r.date for r in newest.select("date").distinct().collect()]
+    days = sorted(set(late_days) | set(old_days) | set(new_days))
+    target = stored.where(F.col("date").isin(days))
     tcond = [F.col(f"t.{k}").eqNullSafe(F.col(f"n.{k}")) for k in NATURAL_KEY]
     untouched = target.alias("t").join(newest.alias("n"), tcond, "left_anti")
     revised = newest.where(positive()).select(*SILVER_COLUMNS)

@@ -3,20 +3,23 @@
 Next to several operator modules lies a ``.sql`` file that states the same
 result in portable SQL over the input tables, registered as views under their
 own names (``readings``, ``areas``, ...). Tests run it on an independent SQL
-engine and compare. ``@silver@`` stands for the silver rows and is replaced
-by the statement in ``silver_rows.sql``.
+engine and compare. ``@name@`` inlines the statement ``name.sql`` as a
+subquery; ``@silver@`` stands for the silver rows of ``silver_rows.sql``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 _FOLDERS = ("operators", "plans", "sources", "streaming")
+# Statements that only serve as building blocks of others.
+_PARTS = {"silver_rows", "accepted_silver_rows"}
 
 
 def statement(name: str) -> str:
-    """The SQL statement ``<name>.sql`` with the silver rows inlined."""
+    """The SQL statement ``<name>.sql`` with its ``@part@`` references inlined."""
     for folder in _FOLDERS:
         path = _HERE / folder / f"{name}.sql"
         if path.exists():
@@ -24,13 +27,16 @@ def statement(name: str) -> str:
             break
     else:
         raise KeyError(name)
-    if "@silver@" in text:
-        silver = statement("silver_rows").strip().rstrip(";")
-        text = text.replace("@silver@", f"({silver})")
+
+    def inline(match: re.Match) -> str:
+        part = "silver_rows" if match.group(1) == "silver" else match.group(1)
+        return f"({statement(part)})"
+
+    text = re.sub(r"@(\w+)@", inline, text)
     return text.strip().rstrip(";")
 
 
 def available() -> list[str]:
     """Names of all SQL statements shipped with the library."""
     return sorted(p.stem for f in _FOLDERS for p in (_HERE / f).glob("*.sql")
-                  if p.stem != "silver_rows")
+                  if p.stem not in _PARTS)
