@@ -59,7 +59,9 @@ def start_silver(raw_stream: DataFrame, table_path: str, checkpoint: str,
                  lateness: _dt.timedelta = DEFAULT_LATENESS, available_now: bool = True,
                  interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Append the silver rows of ``raw_stream`` to the silver table at ``table_path``."""
-    writer = (survivors_stream(raw_stream, lateness).writeStream.format("parquet")
+    # One writer per date per batch: without it every state partition writes a
+    # small file into every date folder of the batch.
+    writer = (survivors_stream(raw_stream, lateness).repartition("date").writeStream.format("parquet")
               .partitionBy("date").option("path", table_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
