@@ -32,6 +32,8 @@ def statement(name: str) -> str:
         part = "silver_rows" if match.group(1) == "silver" else match.group(1)
         return f"({statement(part)})"
 
+    # Full-line comments document the files; the statement itself goes without them.
+    text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
     text = re.sub(r"@(\w+)@", inline, text)
     return text.strip().rstrip(";")
 
