@@ -59,13 +59,17 @@ def keep_positive(df: DataFrame, finite_only: bool = False) -> DataFrame:
 
 
 def cleanse(raw: DataFrame, start: DateLike = None, end: DateLike = None,
-            finite_only: bool = False) -> DataFrame:
+            finite_only: bool = False, per_day: bool = False) -> DataFrame:
     """Raw readings to silver rows for dates ``start`` to ``end``.
 
     Open bounds mean every non-null date. Output has the silver schema and
-    one row per remaining natural key.
+    one row per remaining natural key. With ``per_day`` each run date is
+    cleansed on its own, as a daily run does: a key with a time lives on one
+    date anyway, but rows without a time may share a key across dates.
     """
-    kept = keep_positive(survivors(in_range(raw, start, end)), finite_only)
+    key = NATURAL_KEY + ("date",) if per_day else NATURAL_KEY
+    values = tuple(v for v in _VALUE_COLUMNS if v not in key)
+    kept = keep_positive(survivors(in_range(raw, start, end), key=key, values=values), finite_only)
     return kept.select(*SILVER_COLUMNS)
 
 
@@ -106,8 +110,8 @@ def quarantine(raw: DataFrame, start: DateLike = None, end: DateLike = None) ->
     ranged = in_range(tagged, start, end)
     keep = (ranged.groupBy(*NATURAL_KEY)
             .agg(F.min(F.struct("reading_id", "row_tag")).alias("keep")))
-    joined = ranged.join(keep, on=[ranged[k].eqNullSafe(keep[k]) for k in NATURAL_KEY],
-                         how="inner").select(ranged["*"], keep["keep"])
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"k.{k}")) for k in NATURAL_KEY]
+    joined = ranged.alias("r").join(keep.alias("k"), cond, "inner").select("r.*", "k.keep")
     is_kept = ((F.col("reading_id") == F.col("keep.reading_id"))
                & (F.col("row_tag") == F.col("keep.row_tag")))
     reason = (F.when(~is_kept, F.lit("duplicate"))

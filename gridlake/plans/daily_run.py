@@ -96,7 +96,7 @@ def run_days(lake: Lakehouse, readings: DataFrame, start: DateLike = None, end:
     # silver: write the days whose raw check passed, then check them
     silver_out: dict[_dt.date, tuple[int, bool]] = {}
     if raw_ok:
-        lake.replace_days(cleanse(readings.where(F.col("date").isin(raw_ok))),
+        lake.replace_days(cleanse(readings.where(F.col("date").isin(raw_ok)), per_day=True),
                           "silver", "readings", raw_ok, schemas.SILVER)
         written = lake.read("silver", "readings", raw_ok[0], raw_ok[-1])
         silver_out = _outcomes(_for_days(quality.silver_gate(written, raw_ok[0], raw_ok[-1]), raw_ok))

@@ -45,8 +45,8 @@ def _steps(lake: Lakehouse, readings: DataFrame, t: Thresholds) -> dict[str, Ste
         return passed(quality.raw_gate(readings.where(F.col("date").isin(days)), days[0], days[-1]), days)
 
     def silver_write(days):
-        lake.replace_days(cleanse(readings.where(F.col("date").isin(days))), "silver", "readings",
-                          days, schemas.SILVER)
+        rows = cleanse(readings.where(F.col("date").isin(days)), per_day=True)
+        lake.replace_days(rows, "silver", "readings", days, schemas.SILVER)
         return dict.fromkeys(days, True)
 
     def silver_check(days):

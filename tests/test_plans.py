@@ -8,7 +8,7 @@ import os
 import tempfile
 
 import pytest
-from support import duck
+from support import data_dir, duck
 from pyspark.sql import functions as F
 
 from gridlake import jobs, schemas
@@ -165,8 +165,11 @@ def test_table_lifecycle_steps(spark, small):
     assert steps == {"inserted_rows": loads, "marked_for_purge": 1, "namespace_exists_after_purge": 0}
 
 
-def test_range_run_equals_single_day_runs(spark, small):
-    raw = read_table(spark, small, "readings")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_range_run_equals_single_day_runs(spark, scale):
+    raw = read_table(spark, data_dir(scale), "readings")
+    if scale == "odd":
+        raw = raw.where(F.col("date") <= F.lit(dt.date(2026, 3, 16)))
     whole = _lake(spark)
     report = _table(daily_run.run_days(whole, raw))
     days = sorted({r[0] for r in report})
