@@ -87,10 +87,13 @@ def assert_same(spark_df, sql: str, root: str, key: list[str] | None = None,
             want[field.name] = pd.to_datetime(want[field.name]).dt.date
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     cols = list(got.columns)
-    g = sorted(rows_of(got, cols), key=lambda r: _sort_key(r if key is None else
-                                                              [r[cols.index(k)] for k in key]))
-    w = sorted(rows_of(want, cols), key=lambda r: _sort_key(r if key is None else
-                                                               [r[cols.index(k)] for k in key]))
+    def order(r):
+        # Key columns first; the whole row breaks ties between rows sharing a key.
+        lead = [] if key is None else [r[cols.index(k)] for k in key]
+        return _sort_key(list(lead) + list(r))
+
+    g = sorted(rows_of(got, cols), key=order)
+    w = sorted(rows_of(want, cols), key=order)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
         for c, x, y in zip(cols, a, b):
