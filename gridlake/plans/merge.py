@@ -66,9 +66,8 @@ def merge_late(lake: Lakehouse, raw: DataFrame, cutoff: _dt.datetime,
 
     newest = newest_rows(of_late_keys(dated))
     stored = lake.read("silver", table, schema=schemas.SILVER)
-    old_days = [r.date for r in of_late_keys(stored).select("date").distinct().collect()]
-    new_days = [r.date for r in newest.select("date").distinct().collect()]
-    days = sorted(set(late_days) | set(old_days) | set(new_days))
+    touched = of_late_keys(stored).select("date").unionByName(newest.select("date")).distinct()
+    days = sorted(set(late_days) | {r.date for r in touched.collect()})
     target = stored.where(F.col("date").isin(days))
     tcond = [F.col(f"t.{k}").eqNullSafe(F.col(f"n.{k}")) for k in NATURAL_KEY]
     untouched = target.alias("t").join(newest.alias("n"), tcond, "left_anti")
