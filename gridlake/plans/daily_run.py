@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,15 +104,23 @@ def run_days(lake: Lakehouse, readings: DataFrame, start: DateLike = None, end:
     silver_ok = [d for d in raw_ok if silver_out.get(d, (0, False))[1]]
 
     # gold: three independent branches over the days whose silver passed
-    gold_out: dict[str, dict[_dt.date, tuple[int, bool]]] = {}
+    gold_out: dict[str, dict[_dt.date, tuple[int, bool]]] = {name: {} for name, *_ in GOLD_TABLES}
     if silver_ok:
         silver = lake.read("silver", "readings", silver_ok[0], silver_ok[-1]).where(
             F.col("date").isin(silver_ok))
+        reports = []
         for name, table, build, schema in GOLD_TABLES:
             lake.replace_days(build(silver), "gold", table, silver_ok, schema)
             stored = lake.read("gold", table, silver_ok[0], silver_ok[-1])
-            gold_out[name] = _outcomes(_for_days(_gold_gate(name, stored, silver_ok, thresholds),
-                                                 silver_ok))
+            reports.append(_gold_gate(name, stored, silver_ok, thresholds))
+        # The three gold gates come back in one job: each report names its table.
+        rows = (_for_days(reduce(DataFrame.unionByName, reports), silver_ok)
+                .groupBy("table_name", "date")
+                .agg(F.max(F.when(F.col("check_name") == "non_empty", F.col("observed"))).alias("rows"),
+                     F.min(F.col("passed").cast("int")).alias("ok"))
+                .collect())
+        for r in rows:
+            gold_out[r.table_name][r.date] = (int(r.rows or 0), bool(r.ok))
 
     rows = []
     for d in days:
