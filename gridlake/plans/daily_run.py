@@ -9,8 +9,9 @@ to the driver to decide which partitions to write.
 
 Each date is cleansed on its own, as a daily run would, so a range run
 equals the union of its single-day runs. Writes replace the processed days'
-partitions, so running the same range again gives the same tables. The outcome per day and table is returned, and
-also stored in the lakehouse's ``ops.run_report`` table.
+partitions, so running the same range again gives the same tables. The
+outcome per day and table is returned, and also stored in the lakehouse's
+``ops.run_report`` table.
 """
 
 from __future__ import annotations
