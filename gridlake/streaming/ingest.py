@@ -51,7 +51,9 @@ def start_raw_ingest(feed: DataFrame, table_path: str, checkpoint: str,
     ``available_now`` processes what has arrived and stops (a scheduled
     catch-up); otherwise the query keeps running at ``interval``.
     """
-    writer = (parse_feed(feed).writeStream.format("parquet").partitionBy("date")
+    # One writer per date per batch, so late records do not scatter small files
+    # from every task into every date folder.
+    writer = (parse_feed(feed).repartition("date").writeStream.format("parquet").partitionBy("date")
               .option("path", table_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
