@@ -61,7 +61,10 @@ def start_hourly_totals(raw_stream: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True, interval: str = "1 minute",
                         state_partitions: int | None = None) -> StreamingQuery:
     """Append closed hourly windows to the table at ``table_path``."""
-    writer = (hourly_totals_stream(raw_stream, lateness).writeStream.format("parquet")
+    # Group each batch's closed windows by hour before writing, so a batch writes
+    # about one file per closed hour instead of one per state partition.
+    writer = (hourly_totals_stream(raw_stream, lateness).repartition("window_start")
+              .writeStream.format("parquet")
               .option("path", table_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
