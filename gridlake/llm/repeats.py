@@ -6,7 +6,7 @@ or more, and the places go back to their documents, where overlapping windows
 merge into maximal removal intervals.
 
 What crosses the network is packed: one row carries all hashes that one batch
-of documents has for one bucket, about nine bytes a word. A window that repeats
+of documents has for one bucket, about nine bytes a word, and the answers return to that batch. A window that repeats
 within a batch is sent once, so a passage that a third of all documents share
 costs each bucket one entry a batch. The number of buckets follows the volume of text.
 """
@@ -29,8 +29,9 @@ BUCKET_BYTES = 24 << 20
 BATCH_WORDS = 2_000_000
 _HASH_BYTES = 7  # with the bucket's own bits, over 60 bits tell windows apart
 
-_PACKED = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("known", pa.binary()),
+_PACKED = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("known", pa.binary()),
                      ("ids", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary())])
+_FOUND = pa.schema([_PACKED.field(c) for c in ("batch", "ids", "counts", "starts")])
 _PLACES = pa.schema([("id", pa.int64()), ("starts", pa.binary())])
 
 
@@ -72,14 +73,15 @@ def _pack(window: int, buckets: int) -> Callable:
         alone = alone[np.argsort(spread[alone], kind="stable")]
         repeated = repeated[np.argsort(spread[repeated], kind="stable")]
         at, known = (np.searchsorted(spread[x], np.arange(buckets + 1)) for x in (alone, repeated))
-        for b in range(buckets):
+        batch = int(ids[0])  # a document lies in one batch, so its id can name the batch
+        for b in np.unique(spread).tolist():
             mine, told = alone[at[b]: at[b + 1]], repeated[known[b]: known[b + 1]]
             if len(mine) or len(told):
-                yield pa.record_batch([[b], [_planes(hashes[mine], _HASH_BYTES)], [_planes(hashes[told], _HASH_BYTES)],
+                yield pa.record_batch([[b], [batch], [_planes(hashes[mine], _HASH_BYTES)], [_planes(hashes[told], _HASH_BYTES)],
                                        *([x] for x in _places(ids[mine], starts[mine]))], schema=_PACKED)
         here = np.flatnonzero(~single)
         if len(here):  # places already known to repeat pass through any bucket
-            yield pa.record_batch([[int(hashes[here[0]] % U64(buckets))], [None], [None],
+            yield pa.record_batch([[int(hashes[here[0]] % U64(buckets))], [batch], [None], [None],
                                    *([x] for x in _places(ids[here], starts[here]))], schema=_PACKED)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +121,20 @@ def _repeated(bucket: pa.Table) -> pa.Table:
                 hit = twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own
             ids, starts = ids[hit], starts[hit]
         if len(ids):
-            begins = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            offsets = (np.r_[begins, len(ids)] * 4).astype(np.int32)
-            data = pa.BinaryArray.from_buffers(pa.binary(), len(begins), [
-                None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(starts, np.uint32))])
-            out.append(pa.record_batch([pa.array(ids[begins]), data], schema=_PLACES))
-    return pa.Table.from_batches(out, _PLACES)
+            out.append(pa.record_batch([[r["batch"]], *([x] for x in _places(ids, starts))], schema=_FOUND))
+    return pa.Table.from_batches(out, _FOUND)
+
+
+def _by_document(batch: pa.Table) -> pa.Table:
+    """Put together what all buckets found in one batch of documents."""
+    parts = [_unpacked(*x) for x in zip(*(batch[c].to_pylist() for c in ("ids", "counts", "starts")), strict=True)]
+    ids, starts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(ids, kind="stable")
+    ids, starts = ids[order], np.ascontiguousarray(starts[order], np.uint32)
+    begins = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    offsets = (np.r_[begins, len(ids)] * 4).astype(np.int32)
+    data = pa.BinaryArray.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(starts)])
+    return pa.table([pa.array(ids[begins]), data], schema=_PLACES)
 
 
 def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -135,8 +145,10 @@ def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     buckets = max(1, -(-text_volume(docs) // BUCKET_BYTES))
     packed = docs.mapInArrow(
-        _pack(window, buckets), "bucket int, hashes binary, known binary, ids binary, counts binary, starts binary")
-    places = packed.groupBy("bucket").applyInArrow(_repeated, "id long, starts binary")
+        _pack(window, buckets),
+        "bucket int, batch long, hashes binary, known binary, ids binary, counts binary, starts binary")
+    found = packed.groupBy("bucket").applyInArrow(_repeated, "batch long, ids binary, counts binary, starts binary")
+    places = found.groupBy("batch").applyInArrow(_by_document, "id long, starts binary")
     return places.groupBy("id").agg(F.collect_list("starts").alias("starts"))
 
 
