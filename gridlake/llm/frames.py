@@ -49,14 +49,14 @@ def extended(frame: DataFrame, name: str, kind: str) -> T.StructType:
     return T.StructType([*frame.schema, T.StructField(name, T.DataType.fromDDL(kind))])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and 0/1 labels of at most ``per_class`` documents of each class, the same ones every time.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: tuple[int, int]) -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels of at most ``most`` documents with label 0 and with 1, the same ones every time.
 
     Rows without a label or text are left out. Only the chosen ids travel to the documents.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & F.col("id").isNotNull()).distinct()
-    ids = [known.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(per_class) for c in (0, 1)]
+    ids = [known.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(most[c]) for c in (0, 1)]
     rows = (id_and_text(docs).join(F.broadcast(ids[0].union(ids[1])), "id").where("text is not null")
             .select("id", "text", "label").toArrow().sort_by([("id", "ascending"), ("text", "ascending")]))
     return rows["text"].combine_chunks(), rows["label"].to_numpy()

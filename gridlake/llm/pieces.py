@@ -24,7 +24,7 @@ _SPACE, _REAL_MARK = 0x2581, 0x110000  # how pieces write a space; that characte
 _BASE = U64(0xD1342543DE82EF95)
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct words that a task remembers before it starts anew.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 @dataclass

@@ -111,9 +111,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS
 
     One in five of them is kept aside to turn margins into probabilities.
     """
-    texts, label = labelled_sample(docs, labels, "quality", per_class)
+    texts, label = labelled_sample(docs, labels, "quality", (per_class, per_class))
     n = len(label)
-    text, slot = _indicators(split(texts))
+    parts, base = [], 0
+    for part in slices([pa.record_batch([texts], ["text"])], "text"):  # as much at once as a task reads
+        text, slot = _indicators(split(part.column("text")))
+        parts.append((text + base, slot))
+        base += part.num_rows
+    text, slot = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 2
     aside = np.arange(n) % 5 == 4
     fit = ~aside[text]
     counts = [np.bincount(slot[fit & (label[text] == k)], minlength=1 << _SLOTS) + 1.0 for k in (0, 1)]

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from gridlake.llm.frames import extended, labelled_sample
 from gridlake.llm.words import LETTERS, U64, Words, slices, split
 
-#: Training documents of each class at most.
-PER_CLASS = 3000
+#: Clean and toxic training documents at most.
+SAMPLE = 3000, 1000
 #: A word counts as toxic above this marginal probability.
 THRESHOLD = 0.5
 _SLOTS = 18
@@ -28,7 +28,7 @@ _CHAIN = 128
 _EPOCHS = 25
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 _PENALTY = 1e-4
-_SUPPORT = 3  # toxic documents that a form or stem must explain
+_SUPPORT = 3, 0.005  # toxic documents that a form or stem must explain: number and share
 
 
 @dataclass
@@ -108,40 +108,49 @@ def _token_labels(codes: np.ndarray, text: np.ndarray, label: np.ndarray) -> np.
     """Words that explain why documents are toxic.
 
     Forms and stems that mark toxic documents are taken one by one, the most frequent
-    first. A document that has two of them counts as explained and supports no more, so
+    first. A document that has three of them counts as explained and supports no more, so
     words that merely come with copies of a toxic text are left alone.
     """
     out = np.zeros(len(text), bool)
     n = np.maximum(np.bincount(label, minlength=2), 1)
+    least = max(_SUPPORT[0], _SUPPORT[1] * n[1])
     names, spelling = np.unique(codes, return_inverse=True)
     spelling = spelling.reshape(codes.shape)
     pairs = np.unique(text * len(names) + spelling)
     of, name = np.divmod(pairs, len(names))
     clean, toxic = (np.bincount(name[label[of] == k], minlength=len(names)) for k in (0, 1))
-    marks = (toxic >= _SUPPORT) & (toxic / n[1] > 20 * (clean + 0.5) / n[0])
+    marks = (toxic >= least) & (toxic / n[1] > 20 * (clean + 0.5) / n[0])
     near = marks[name] & (label[of] == 1)
     of, name = of[near], name[near]
     explained, chosen = np.zeros(len(label), int), np.zeros(len(names), bool)
     while len(name):
         support = np.bincount(name)
         best = support.argmax()
-        if support[best] < _SUPPORT:
+        if support[best] < least:
             break
         chosen[best] = True
         explained[of[name == best]] += 1
-        left = (explained[of] < 2) & (name != best)
+        left = (explained[of] < 3) & (name != best)
         of, name = of[left], name[left]
     for kind in spelling:
         out |= chosen[kind]
     return out & (label[text] == 1)
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Tagger:
-    """Fit the model on at most ``per_class`` documents with ``labels.toxic`` 0 and as many with 1."""
-    texts, label = labelled_sample(docs, labels, "toxic", per_class)
-    words = split(texts, LETTERS, fold=True)
-    codes, (first, length) = _codes(words), _chains(words)
-    features, truth = _features(codes), _token_labels(codes[:2], words.text_of(), label).astype(float)
+def train_tagger(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> Tagger:
+    """Fit the model on at most ``sample`` documents with ``labels.toxic`` 0 and with 1."""
+    texts, label = labelled_sample(docs, labels, "toxic", sample)
+    parts, n_texts, n_words = [], 0, 0
+    for part in slices([pa.record_batch([texts], ["text"])], "text"):  # as much at once as a task reads
+        words = split(part.column("text"), LETTERS, fold=True)
+        codes, (first, length) = _codes(words), _chains(words)
+        parts.append((codes[0], codes[1], *_features(codes), words.text_of() + n_texts, first + n_words, length))
+        n_texts, n_words = n_texts + part.num_rows, n_words + len(words.code)
+    if not n_words:
+        return Tagger(np.zeros(1 << _SLOTS), np.zeros((2, 2)))
+    form, stem, *features, text, first, length = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts
+    features, truth = np.stack(features), _token_labels(np.stack([form, stem]), text, label).astype(float)
     model = Tagger(np.zeros(1 << _SLOTS), np.zeros((2, 2)))
     inner = np.ones(len(truth), bool)
     inner[first] = False
