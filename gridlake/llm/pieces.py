@@ -90,8 +90,8 @@ def load_pieces(model_file: str) -> Pieces:
                   byte_ids, min(scores) - 10.0, spelled)
 
 
-def _solve(chars: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
-    """Best pieces of words of equal length, one row of code points each."""
+def _solve(chars: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Best pieces of words of equal length, one row of code points each: all ids, and the number for each word."""
     n, length = chars.shape
     longest = min(pieces.longest, length)
     sums = np.zeros((n, length + 1), U64)
@@ -114,58 +114,59 @@ def _solve(chars: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
     at, rows, steps = np.full(n, length), np.arange(n), []
     while len(rows):
         k = back[rows, at[rows]]
-        steps.append((rows, found[k, rows, at[rows]], chars[rows, at[rows] - 1]))
+        steps.append((rows, np.full(len(rows), -len(steps)), found[k, rows, at[rows]], chars[rows, at[rows] - 1]))
         at[rows] -= k
         rows = rows[at[rows] > 0]
-    out: list[list] = [[] for _ in range(n)]
-    for rows, hit, char in steps:
-        for row, h, c in zip(rows.tolist(), hit.tolist(), char.tolist(), strict=True):
-            if h >= 0:
-                out[row].append(pieces.ids[h])
-            else:
-                raw = chr(_SPACE if c == _REAL_MARK else c).encode()
-                out[row].extend(pieces.byte_ids[b] for b in reversed(raw))
-    return [np.array(x[::-1], np.int32) for x in out]
-
-
-def best_pieces(words: list[str], pieces: Pieces) -> list[np.ndarray]:
-    """The piece ids of each word; a space counts as the start of the next word."""
-    out: list = [None] * len(words)
+    row, step, hit, char = (np.concatenate(x) for x in zip(*steps, strict=True))
+    order = np.lexsort((step, row))  # the walk was from the end
+    row, hit, char = row[order], hit[order], char[order]
+    bare = hit < 0  # characters without a piece
+    raw = [chr(_SPACE if c == _REAL_MARK else c).encode() for c in char[bare].tolist()]
+    size = np.ones(len(row), np.int64)
+    size[bare] = list(map(len, raw))
+    ids = np.repeat(pieces.ids[hit], size)
+    ids[np.repeat(bare, size)] = pieces.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
+    return ids, np.bincount(row, size, n).astype(np.int64)
+
+
+def _taken(flat: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Runs of ``flat`` end to end."""
+    return flat[np.arange(counts.sum()) + np.repeat(begin - np.cumsum(counts) + counts, counts)]
+
+
+def best_pieces(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all words end to end, and each word's number; a space counts as the start of the next word."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
+    places, parts = [np.zeros(0, np.int64)], [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
     for length in np.unique(lengths).tolist():
         mine = np.flatnonzero(lengths == length)
-        step = max(1, 2_000_000 // (length * min(length, pieces.longest)))
+        step = max(1, 1_000_000 // (length * min(length, pieces.longest)))
         for part in (mine[i: i + step] for i in range(0, len(mine), step)):
             chars = np.frombuffer("".join(words[i] for i in part).encode("utf-32-le"), np.uint32)
             chars = np.where(chars == _SPACE, _REAL_MARK, np.where(chars == 0x20, _SPACE, chars))
-            for i, ids in zip(part.tolist(), _solve(chars.reshape(len(part), length).astype(U64), pieces), strict=True):
-                out[i] = ids
-    return out
-
-
-def _joined(parts: list[np.ndarray], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The parts that ``at`` names, end to end, and the length of each."""
-    size = np.fromiter(map(len, parts), np.int64, len(parts))
-    begin, counts = np.cumsum(size) - size, size[at]
-    flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-    return flat[np.arange(counts.sum()) + np.repeat(begin[at] - np.cumsum(counts) + counts, counts)], counts
+            places.append(part)
+            parts.append(_solve(chars.reshape(len(part), length).astype(U64), pieces))
+    flat, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(np.concatenate(places))
+    return _taken(flat, (np.cumsum(counts) - counts)[order], counts[order]), counts[order]
 
 
 def _encode(pieces: Pieces, text: str, out: str) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: dict[str, int] = {}
-        solved: list[np.ndarray] = []
+        solved, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
         for part in slices(batches, text):
             units = [_UNITS.findall(" " + t) if t else [] for t in part.column(text).to_pylist()]
             if len(number) > _REMEMBERED:
-                number, solved = {}, []
+                number, solved, sizes = {}, solved[:0], sizes[:0]
             new = list({u for us in units for u in us if u not in number})
-            number.update(zip(new, range(len(solved), len(solved) + len(new)), strict=True))
-            solved += best_pieces(new, pieces)
+            number.update(zip(new, range(len(sizes), len(sizes) + len(new)), strict=True))
+            more = best_pieces(new, pieces)
+            solved, sizes = np.concatenate([solved, more[0]]), np.concatenate([sizes, more[1]])
             counts = np.array([len(u) for u in units])
             at = np.fromiter((number[u] for us in units for u in us), np.int64, counts.sum())
-            ids, sizes = _joined(solved, at)
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+            ids = _taken(solved, (np.cumsum(sizes) - sizes)[at], sizes[at])
+            ends = np.concatenate([[0], np.cumsum(sizes[at])])[np.concatenate([[0], np.cumsum(counts)])]
             column = lists(ids, np.diff(ends), pa.int32())
             mask = part.column(text).is_null()
             yield part.append_column(out, pa.ListArray.from_arrays(column.offsets, column.values, mask=mask)
@@ -185,15 +186,16 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
 
 def _decode(pieces: Pieces, column: str, out: str) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = [np.frombuffer(s, np.uint8) for s in [*pieces.spelled, b""]]
+        spelled, sizes = np.frombuffer(b"".join(pieces.spelled), np.uint8), np.array([*map(len, pieces.spelled), 0])
+        begin = np.cumsum(sizes) - sizes
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = part.column(column)
                 flat = ids.flatten().fill_null(-1).to_numpy()
-                data, sizes = _joined(spelled, np.where((flat >= 0) & (flat < len(spelled)), flat, len(spelled) - 1))
-                begins = np.concatenate([[0], np.cumsum(sizes)])
-                ends = begins[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])]
+                flat = np.where((flat >= 0) & (flat < len(sizes)), flat, len(sizes) - 1)
+                data = _taken(spelled, begin[flat], sizes[flat])
+                ends = np.concatenate([[0], np.cumsum(sizes[flat])])[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])]
                 raw = data.tobytes()
                 texts = [None if none else raw[a:b].removeprefix(b" ").decode("utf-8", "replace")
                          for a, b, none in zip(ends[:-1], ends[1:], ids.is_null().to_pylist(), strict=True)]

@@ -114,10 +114,12 @@ def _token_labels(codes: np.ndarray, text: np.ndarray, label: np.ndarray) -> np.
     out = np.zeros(len(text), bool)
     n = np.maximum(np.bincount(label, minlength=2), 1)
     least = max(_SUPPORT[0], _SUPPORT[1] * n[1])
-    names, spelling = np.unique(codes, return_inverse=True)
-    spelling = spelling.reshape(codes.shape)
-    pairs = np.unique(text * len(names) + spelling)
-    of, name = np.divmod(pairs, len(names))
+    names = np.unique(codes[:, label[text] == 1])
+    if not len(names):
+        return out
+    spelling = np.minimum(np.searchsorted(names, codes), len(names) - 1).astype(np.int32)
+    known = names[spelling] == codes
+    of, name = np.divmod(np.unique((text * len(names) + spelling)[known]), len(names))
     clean, toxic = (np.bincount(name[label[of] == k], minlength=len(names)) for k in (0, 1))
     marks = (toxic >= least) & (toxic / n[1] > 20 * (clean + 0.5) / n[0])
     near = marks[name] & (label[of] == 1)
@@ -132,8 +134,8 @@ def _token_labels(codes: np.ndarray, text: np.ndarray, label: np.ndarray) -> np.
         explained[of[name == best]] += 1
         left = (explained[of] < 3) & (name != best)
         of, name = of[left], name[left]
-    for kind in spelling:
-        out |= chosen[kind]
+    for kind, real in zip(spelling, known, strict=True):
+        out |= chosen[kind] & real
     return out & (label[text] == 1)
 
 

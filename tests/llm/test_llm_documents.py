@@ -151,7 +151,8 @@ def test_pieces_have_the_best_total_score():
     model = piece_model()
     score = {model.spelled[i].decode(): s for i, s in zip(model.ids, model.scores, strict=True)}
     words = [" hello", " internationalisation", "   x", "a", " Ciónrrque", " aaaaaaaaaaaaaaaaaaaaaaaaaaaaab"]
-    for word, ids in zip(words, pieces.best_pieces(words, model), strict=True):
+    flat, counts = pieces.best_pieces(words, model)
+    for word, ids in zip(words, np.split(flat, np.cumsum(counts)[:-1]), strict=True):
         best = [0.0]
         for end in range(1, len(word) + 1):
             best.append(max(best[a] + score.get(word[a:end], -np.inf) for a in range(end)))
