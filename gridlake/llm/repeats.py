@@ -26,7 +26,7 @@ from gridlake.llm.words import U64, slices, split
 
 #: Bytes of text whose windows one bucket compares, and words whose windows are sent together.
 BUCKET_BYTES = 24 << 20
-BATCH_WORDS = 2_000_000
+BATCH_WORDS = 1_000_000
 _HASH_BYTES = 7  # with the bucket's own bits, over 60 bits tell windows apart
 
 _PACKED = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("known", pa.binary()),

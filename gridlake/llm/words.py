@@ -133,7 +133,7 @@ def split(column: pa.Array, inside: np.ndarray = SPACED, fold: bool = False) ->
     return words
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part has at most ``max_bytes`` of text, or one row."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
