@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +22,9 @@ from gridlake.operators import (
 )
 from gridlake.plans import backfill, daily_run, merge, serving
 from gridlake.plans.store import Lakehouse
-from gridlake.session import ensure_checkpoint_dir, work_folder
+from gridlake.session import work_folder
 from gridlake.sources import feed, synthetic
 from gridlake.sources.tables import read_table, table_path
-from gridlake.streaming import accuracy as s_accuracy
 from gridlake.streaming import hourly as s_hourly
 from gridlake.streaming import ingest as s_ingest
 from gridlake.streaming import silver as s_silver
@@ -426,69 +424,42 @@ def gold_sql_views(spark: SparkSession, root: str, query: str | None = None,
 
 # streaming ---------------------------------------------------------------------------
 
-def _stream_source(root: str, name: str) -> tuple[str, str | None]:
-    """Folder and file filter for streaming one input table of ``root``."""
+def _stream_source(root: str, name: str) -> str:
+    """One input table of ``root`` as a pattern, which streams read whether it is a file or a folder."""
     path = table_path(root, name)
-    if "://" not in path and os.path.isdir(path):
-        return path, None
-    return root, f"{name}.parquet"
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def streaming_raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landing feed into a raw table; returns the committed rows."""
     folder = work_folder(spark, "stream-raw")
-    source, glob = _stream_source(root, "reading_feed")
-    query = s_ingest.start_raw_ingest(s_ingest.feed_stream(spark, source, glob),
+    query = s_ingest.start_raw_ingest(s_ingest.feed_stream(spark, _stream_source(root, "reading_feed")),
                                       f"{folder}/raw", f"{folder}/checkpoint")
     query.awaitTermination()
     return s_ingest.read_raw(spark, f"{folder}/raw")
 
 
-def _silver_stream_run(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Run the silver stream over ``root``'s readings.
-
-    Returns the rows the stream emitted and the rows of keys it still held
-    when the input ended.
-    """
-    ensure_checkpoint_dir(spark)
-    source, glob = _stream_source(root, "readings")
-    query = s_silver.start_silver(s_ingest.readings_stream(spark, source, glob),
-                                  f"{folder}/silver", f"{folder}/checkpoint-silver")
-    query.awaitTermination()
-    emitted = spark.read.schema(schemas.SILVER).parquet(f"{folder}/silver").select(
-        *schemas.SILVER.fieldNames())
-    pending = s_silver.pending_survivors(read_table(spark, root, "readings"), emitted,
-                                         s_silver.final_watermark(query))
-    return emitted, pending.checkpoint(eager=True)
-
-
 def streaming_silver_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Maintain silver from the raw stream; returns the silver rows."""
-    emitted, pending = _silver_stream_run(spark, root, work_folder(spark, "stream-silver"))
-    return emitted.unionByName(pending)
+    lake = _lake(spark, "stream-silver")
+    stream = s_ingest.readings_stream(spark, _stream_source(root, "readings"))
+    s_silver.start_silver(stream, lake, f"{lake.location}/checkpoint").awaitTermination()
+    return lake.read("silver", "readings", schema=schemas.SILVER)
 
 
 def streaming_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Event-time hourly totals per area from the raw stream, all windows."""
-    folder = work_folder(spark, "stream-hourly")
-    source, glob = _stream_source(root, "readings")
-    query = s_hourly.start_hourly_totals(s_ingest.readings_stream(spark, source, glob),
-                                         f"{folder}/hourly", f"{folder}/checkpoint")
-    query.awaitTermination()
-    emitted = spark.read.schema(s_hourly.HOURLY_TOTALS).parquet(f"{folder}/hourly")
-    rest = s_hourly.flush_open_windows(read_table(spark, root, "readings"), emitted)
-    return emitted.unionByName(rest)
+    lake = _lake(spark, "stream-hourly")
+    stream = s_ingest.readings_stream(spark, _stream_source(root, "readings"))
+    s_hourly.start_hourly_totals(stream, lake, f"{lake.location}/checkpoint").awaitTermination()
+    return lake.read("gold", "hourly_totals", schema=s_hourly.HOURLY_TOTALS)
 
 
 def streaming_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Gold forecast accuracy kept current from the silver stream."""
-    folder = work_folder(spark, "stream-accuracy")
-    emitted, pending = _silver_stream_run(spark, root, folder)
-    lake = Lakehouse.fresh(spark, folder)
-    query = s_accuracy.start_accuracy_refresh(spark, lake, f"{folder}/silver", f"{folder}/checkpoint-gold")
-    query.awaitTermination()
-    flushed = [r.date for r in pending.select("date").distinct().collect()]
-    s_accuracy.refresh_days(lake, emitted.unionByName(pending), flushed)
+    """Gold forecast accuracy kept current, batch by batch, from the raw stream."""
+    lake = _lake(spark, "stream-accuracy")
+    stream = s_ingest.readings_stream(spark, _stream_source(root, "readings"))
+    s_silver.start_silver(stream, lake, f"{lake.location}/checkpoint", with_accuracy=True).awaitTermination()
     return lake.read("gold", "accuracy_daily", schema=schemas.ACCURACY_DAILY)
 
 

@@ -8,8 +8,8 @@ partition folders (``PartitionFilters`` in the plan).
 Writes:
 
 * :meth:`Lakehouse.append` adds rows, matching columns by name.
-* :meth:`Lakehouse.replace_days` makes a rerun idempotent: it clears exactly
-  the requested days and writes the new rows, so a day that now has no rows
+* :meth:`Lakehouse.replace_days` makes a rerun idempotent: it overwrites exactly
+  the requested days with the new rows, so a day that now has no rows
   ends up empty and every other day is left exactly as stored.
 
 Plain Parquet has no atomic multi-partition commit, so a single writer per
@@ -21,12 +21,13 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.functions.calendar import DateLike, as_date, in_date_range
 
+_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
 LAYERS = ("raw", "silver", "gold", "ops")
 
 
@@ -83,6 +84,7 @@ class Lakehouse:
         The catalog lists the partition column last; ``schema`` restores the
         declared column order.
         """
+        self.spark.catalog.refreshTable(self.name(layer, table))  # another session may have written
         df = self.spark.table(self.name(layer, table))
         if schema is not None:
             df = df.select(*schema.fieldNames())
@@ -112,9 +114,18 @@ class Lakehouse:
         specs = ", ".join(f"PARTITION (date = DATE'{d.isoformat()}')" for d in sorted(set(days)))
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} DROP IF EXISTS {specs}")
 
+    def clear_before(self, layer: str, table: str, day: _dt.date) -> None:
+        """Remove the partitions of all days before ``day``."""
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
+        days = [r[0].removeprefix("date=") for r in parts]
+        self.clear_days(layer, table, [d for x in days if x[:1].isdigit() and (d := _dt.date.fromisoformat(x)) < day])
+
     def replace_days(self, df: DataFrame, layer: str, table: str, days: list[_dt.date],
                      schema: T.StructType | None = None) -> str:
-        """Replace exactly ``days``: clear them, then append the rows of those days.
+        """Replace exactly ``days`` by the rows of those days.
+
+        The new partitions take the place of the old ones once all are written, so a
+        failed write leaves the table as it was. Days without rows are cleared last.
 
         Rows of ``df`` outside ``days`` are ignored; a listed day without rows
         ends up empty; days not listed are never touched. Running it again
@@ -124,11 +135,18 @@ class Lakehouse:
         days = sorted({as_date(d) for d in days})
         if not days:
             return name
-        self.clear_days(layer, table, days)
-        keep = df.where(F.col("date").isin(days)) if len(days) <= 1000 else \
-            df.join(F.broadcast(self.spark.createDataFrame([(d,) for d in days], "date date")),
-                    "date", "left_semi")
-        return self.append(keep, layer, table, schema)
+        written = Observation()
+        rows = (df.select(*self.columns(layer, table)).where(F.col("date").isin(days)).hint("rebalance", "date")
+                .observe(written, F.collect_set("date").alias("days")))
+        conf = df.sparkSession.conf
+        mode = conf.get(_OVERWRITE)
+        conf.set(_OVERWRITE, "dynamic")
+        try:
+            rows.write.mode("overwrite").insertInto(name)
+        finally:
+            conf.set(_OVERWRITE, mode)
+        self.clear_days(layer, table, [d for d in days if d not in set(written.get["days"])])
+        return name
 
     def replace_range(self, df: DataFrame, layer: str, table: str, start: DateLike,
                       end: DateLike, schema: T.StructType | None = None) -> str:

@@ -1,29 +1,23 @@
 """Event-time hourly production totals per area from the raw stream.
 
-A row counts when it has a time, a positive actual value, and arrived at
-most ``lateness`` after the end of its hour. Copies sharing a
-``reading_id`` count once (``dropDuplicatesWithinWatermark``). Totals are
-kept per one-hour tumbling window and area; in append mode a window is
-written once the watermark (latest event time minus ``lateness``) passes its
-end, and its state is dropped.
-
-A bounded replay ends before the watermark passes the last windows. For that
-case :func:`flush_open_windows` computes the still-open windows as a batch
-query over the rows that can belong to them: only the last ``lateness`` of
-event time, not the whole history.
+A reading counts when its actual load is positive and it arrived at most ``lateness``
+after the end of its hour; rows that share a ``reading_id`` count once. Totals of an hour are
+final once the stream has moved past that bound (see :mod:`gridlake.streaming.refresh`).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlake.streaming.silver import DEFAULT_LATENESS, _interval
-from gridlake.streaming.state import start_with_state_partitions
+from gridlake.functions.timeutc import utc_date
+from gridlake.plans.store import Lakehouse
+from gridlake.streaming.refresh import DEFAULT_LATENESS, DayRefresh, Target, start_refresh
 
 HOUR = "1 hour"
 
@@ -32,59 +26,29 @@ HOURLY_TOTALS = T.StructType([
     T.StructField("country_code", T.StringType()), T.StructField("readings", T.LongType()),
     T.StructField("total_actual_mw", T.DoubleType()),
 ])
+_STORED = T.StructType([*HOURLY_TOTALS, T.StructField("date", T.DateType())])
 
 
 def counted(raw: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Rows that count toward their hour's total."""
     seconds = int(lateness.total_seconds()) + 3600
-    hour_start = F.window("datetime", HOUR).start
-    deadline = hour_start + F.expr(f"INTERVAL {seconds} SECONDS")
+    deadline = F.window("datetime", HOUR).start + F.expr(f"INTERVAL {seconds} SECONDS")
     return raw.where(F.col("datetime").isNotNull() & (F.col("actual_load_mw") > 0)
                      & (F.col("ingested_at") <= deadline))
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(F.window("datetime", HOUR).alias("w"), "country_code")
+def hourly_totals(rows: DataFrame) -> DataFrame:
+    """Totals per hour and area over counted rows."""
+    return (rows.dropDuplicates(["reading_id"]).groupBy(F.window("datetime", HOUR).alias("w"), "country_code")
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("actual_load_mw").alias("total_actual_mw"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "country_code", "readings", "total_actual_mw"))
-
-
-def hourly_totals_stream(raw_stream: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    rows = (counted(raw_stream, lateness).withWatermark("datetime", _interval(lateness))
-            .dropDuplicatesWithinWatermark(["reading_id"]))
-    return _totals(rows)
-
-
-def start_hourly_totals(raw_stream: DataFrame, table_path: str, checkpoint: str,
-                        lateness: _dt.timedelta = DEFAULT_LATENESS,
-                        available_now: bool = True, interval: str = "1 minute",
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Append closed hourly windows to the table at ``table_path``."""
-    # Group each batch's closed windows by hour before writing, so a batch writes
-    # about one file per closed hour instead of one per state partition.
-    writer = (hourly_totals_stream(raw_stream, lateness).repartition("window_start")
-              .writeStream.format("parquet")
-              .option("path", table_path).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return start_with_state_partitions(raw_stream.sparkSession, writer.start, state_partitions)
-
+                    "country_code", "readings", "total_actual_mw", utc_date(F.col("w.start")).alias("date")))
 
-def flush_open_windows(raw: DataFrame, emitted: DataFrame,
-                       lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Windows a finished replay has not emitted yet, computed in batch.
 
-    Only rows within ``lateness`` plus one hour of the latest event time are
-    read; older windows were already closed by the watermark.
-    """
-    latest = raw.agg(F.max("datetime")).first()[0]
-    if latest is None:
-        return emitted.limit(0)
-    horizon = latest - lateness - _dt.timedelta(hours=1)
-    tail = counted(raw.where(F.col("datetime") >= F.lit(horizon)), lateness)
-    tail = tail.dropDuplicates(["reading_id"])
-    totals = _totals(tail)
-    cond = [F.col("t.window_start") == F.col("e.window_start"),
-            F.col("t.country_code").eqNullSafe(F.col("e.country_code"))]
-    return totals.alias("t").join(emitted.alias("e"), cond, "left_anti")
+def start_hourly_totals(raw_stream: DataFrame, lake: Lakehouse, checkpoint: str,
+                        lateness: _dt.timedelta = DEFAULT_LATENESS, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
+    """Keep the lakehouse's table of hourly totals current."""
+    refresh = DayRefresh(lake, "counted_readings", partial(counted, lateness=lateness),
+                         [Target(hourly_totals, "gold", "hourly_totals", _STORED)], lateness)
+    return start_refresh(raw_stream, refresh, checkpoint, available_now, interval)

@@ -1,46 +1,25 @@
-"""Continuous silver: the lowest-id accepted reading per natural key.
+"""Continuous silver: the lowest-id accepted reading per natural key, and gold accuracy from it.
 
-A raw row is accepted when it has a date and arrived at most ``lateness``
-after its hour (``ingested_at <= datetime + lateness``). Per natural key the
-accepted row with the lowest ``reading_id`` survives, and the key is kept
-only if both measures are positive, as in the batch cleanse.
-
-Within one load, ids are not always in arrival order, so the first arrival
-is not necessarily the lowest id; a key is final only when no accepted row
-of it can still come. The stream is a streaming aggregation grouped by the
-natural key, with the watermark on ``datetime`` (one of the grouping
-columns) and a delay of ``lateness``. In append mode Spark emits a key when
-the watermark passes its hour, and drops its state. The input arrives in
-``ingested_at`` order and readings never come before their hour, so at that
-point every accepted row of the key has been seen, and none is dropped as
-late. The aggregate is the same ``min_by`` as the batch cleanse: partial
-aggregation runs map-side, so a key re-sent thousands of times reaches the
-shuffle as one row per task, and state stays in the JVM and is bounded by
-the lateness window.
-
-Output goes to a date-partitioned file sink, which with the checkpoint gives
-exactly-once results across restarts. A bounded replay ends before the last
-keys are emitted; :func:`pending_survivors` computes those in batch from the
-last lateness window of the input.
+A raw row is accepted when it has a date and arrived at most ``lateness`` after its
+hour (``ingested_at <= datetime + lateness``). Per natural key the accepted row with the
+lowest ``reading_id`` survives, and the key is kept only if both measures are positive,
+as in the batch cleanse. :mod:`gridlake.streaming.refresh` keeps the tables current.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlake.operators.cleanse import SILVER_COLUMNS, cleanse, keep_positive, survivors
-from gridlake.schemas import NATURAL_KEY
-from gridlake.streaming.state import start_with_state_partitions
-
-DEFAULT_LATENESS = _dt.timedelta(days=3)
-
-
-def _interval(lateness: _dt.timedelta) -> str:
-    return f"{int(lateness.total_seconds())} seconds"
+from gridlake import schemas
+from gridlake.operators.cleanse import cleanse
+from gridlake.operators.gold import forecast_accuracy
+from gridlake.plans.store import Lakehouse
+from gridlake.streaming.refresh import DEFAULT_LATENESS, DayRefresh, Target, start_refresh
 
 
 def accepted(raw: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
@@ -49,47 +28,11 @@ def accepted(raw: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> Data
     return raw.where(F.col("date").isNotNull() & (F.col("ingested_at") <= bound))
 
 
-def survivors_stream(raw_stream: DataFrame, lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Silver rows of a raw stream, one per key, emitted when the key is final."""
-    rows = accepted(raw_stream, lateness).withWatermark("datetime", _interval(lateness))
-    return keep_positive(survivors(rows)).select(*SILVER_COLUMNS)
-
-
-def start_silver(raw_stream: DataFrame, table_path: str, checkpoint: str,
-                 lateness: _dt.timedelta = DEFAULT_LATENESS, available_now: bool = True,
-                 interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
-    """Append the silver rows of ``raw_stream`` to the silver table at ``table_path``."""
-    # One writer per date per batch: without it every state partition writes a
-    # small file into every date folder of the batch.
-    writer = (survivors_stream(raw_stream, lateness).repartition("date").writeStream.format("parquet")
-              .partitionBy("date").option("path", table_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return start_with_state_partitions(raw_stream.sparkSession, writer.start, state_partitions)
-
-
-def final_watermark(query: StreamingQuery) -> _dt.datetime | None:
-    """The event-time watermark a finished query reached, as a UTC instant."""
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return None
-    stamp = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return stamp if stamp.year > 1970 else None
-
-
-def pending_survivors(raw: DataFrame, emitted: DataFrame, watermark: _dt.datetime | None,
-                      lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Silver rows of keys a finished replay still holds in state.
-
-    Keys time out when the watermark passes ``datetime + lateness``, so the
-    ones still held have ``datetime >= watermark - lateness``; only that
-    slice of the input is read.
-    """
-    rows = accepted(raw, lateness)
-    if watermark is not None:
-        rows = rows.where(F.col("datetime") >= F.lit(watermark - lateness))
-    late = cleanse(rows)
-    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"e.{k}")) for k in NATURAL_KEY]
-    return late.alias("p").join(emitted.alias("e"), cond, "left_anti").select(
-        *[F.col(f"p.{c}") for c in SILVER_COLUMNS])
+def start_silver(raw_stream: DataFrame, lake: Lakehouse, checkpoint: str, lateness: _dt.timedelta = DEFAULT_LATENESS,
+                 with_accuracy: bool = False, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Keep the lakehouse's silver table current, and ``with_accuracy`` its gold forecast accuracy too."""
+    targets = [Target(cleanse, "silver", "readings", schemas.SILVER)]
+    if with_accuracy:
+        targets.append(Target(forecast_accuracy, "gold", "accuracy_daily", schemas.ACCURACY_DAILY))
+    refresh = DayRefresh(lake, "accepted_readings", partial(accepted, lateness=lateness), targets, lateness)
+    return start_refresh(raw_stream, refresh, checkpoint, available_now, interval)

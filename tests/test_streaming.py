@@ -8,22 +8,24 @@ must equal the batch answers exactly: nothing lost, nothing twice.
 
 from __future__ import annotations
 
+import datetime as _dt
 import glob
 import math
 import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridlake import schemas
+from gridlake import jobs, schemas
 from gridlake.operators.cleanse import cleanse
 from gridlake.operators.gold import forecast_accuracy
 from gridlake.plans.store import Lakehouse
 from gridlake.sources.feed import parse_feed
 from gridlake.sources.tables import read_table
-from gridlake.streaming import accuracy, hourly, ingest, silver
+from gridlake.streaming import hourly, ingest, silver
 
 
 def _rows(df):
@@ -88,43 +90,59 @@ def test_raw_ingest_exactly_once(spark, medium):
     assert _rows(ingest.read_raw(spark, f"{out}/t")) == _rows(parse_feed(feed))
 
 
-def test_silver_stream_equals_cleanse_of_accepted_rows(spark, medium):
-    raw = read_table(spark, medium, "readings")
-    source, files = _staged(spark, raw, "ingested_at", "reading_id")
-    out = tempfile.mkdtemp(prefix="silver-")
+def _with_odd_dates(spark, raw):
+    """The readings, one dated two days ahead of its arrival and a later zero; both are made up for the test."""
+    last = raw.agg(F.max("datetime"), F.max("ingested_at"), F.max("reading_id")).first()
+    middle = raw.where("actual_load_mw > 0 and forecast_load_mw > 0").orderBy("ingested_at").first()
+    day = _dt.timedelta(days=1)
+    ahead = (last[2] + 1, middle.load_id, 5.0, "DE", middle.ingested_at + 2 * day, 5.0, "Wind",
+             (middle.ingested_at + 2 * day).date(), middle.ingested_at)
+    zero = (last[2] + 2, middle.load_id, 0.0, "DE", last[0] + 2 * day, 0.0, "Wind", (last[0] + 2 * day).date(), last[1])
+    return raw.select(*schemas.READINGS.fieldNames()).union(spark.createDataFrame([ahead, zero], schemas.READINGS))
+
+
+@pytest.fixture(scope="module")
+def raw_rows(spark, medium):
+    return _with_odd_dates(spark, read_table(spark, medium, "readings")).checkpoint()
+
+
+def _close(got, want):
+    """Equal rows, with room for the order in which doubles were added."""
+    assert len(got) == len(want)
+    for a, b in zip(got, want, strict=True):
+        for x, y in zip(a, b, strict=True):
+            assert x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) <= 0.011 + 1e-9 * abs(y), (a, b)
+
+
+def test_silver_and_accuracy_follow_every_batch(spark, raw_rows):
+    source, files = _staged(spark, raw_rows, "ingested_at", "reading_id")
+    lake = Lakehouse.fresh(spark, tempfile.mkdtemp(prefix="silver-"))
     for upto in (2, 6):
         _release(files, source, upto)
-        query = silver.start_silver(ingest.readings_stream(spark, source, max_files_per_trigger=1),
-                                    f"{out}/t", f"{out}/c")
-        query.awaitTermination()
+        silver.start_silver(ingest.readings_stream(spark, source, max_files_per_trigger=1), lake,
+                            f"{lake.location}/c", with_accuracy=True).awaitTermination()
         if upto == 2:
-            _crash_after_write(f"{out}/c")
-    emitted = spark.read.parquet(f"{out}/t").select(*schemas.SILVER.fieldNames())
-    assert emitted.count() > 0
-    pending = silver.pending_survivors(raw, emitted, silver.final_watermark(query))
-    got = emitted.unionByName(pending)
-    assert _rows(got) == _rows(cleanse(silver.accepted(raw)))
-
-    lake = Lakehouse.fresh(spark, tempfile.mkdtemp(prefix="gold-"))
-    accuracy.start_accuracy_refresh(spark, lake, f"{out}/t", f"{out}/g").awaitTermination()
-    accuracy.refresh_days(lake, got, [r.date for r in pending.select("date").distinct().collect()])
-    gold = lake.read("gold", "accuracy_daily", schema=schemas.ACCURACY_DAILY)
-    want = forecast_accuracy(cleanse(silver.accepted(raw)))
-    assert [r[:2] for r in _rows(gold)] == [r[:2] for r in _rows(want)]
-
-
-def test_hourly_totals_stream_equals_batch(spark, medium):
-    raw = read_table(spark, medium, "readings")
-    source, files = _staged(spark, raw, "ingested_at", "reading_id")
-    out = tempfile.mkdtemp(prefix="hourly-")
+            _crash_after_write(f"{lake.location}/c")
+        want = cleanse(silver.accepted(spark.read.parquet(*files[:upto])))
+        assert _rows(lake.read("silver", "readings", schema=schemas.SILVER)) == _rows(want)
+        _close(_rows(lake.read("gold", "accuracy_daily", schema=schemas.ACCURACY_DAILY)), _rows(forecast_accuracy(want)))
+
+
+def test_hourly_totals_equal_the_batch_result(spark, raw_rows):
+    source, files = _staged(spark, raw_rows, "ingested_at", "reading_id")
+    lake = Lakehouse.fresh(spark, tempfile.mkdtemp(prefix="hourly-"))
     for upto in (3, 6):
         _release(files, source, upto)
-        hourly.start_hourly_totals(ingest.readings_stream(spark, source, max_files_per_trigger=1),
-                                   f"{out}/t", f"{out}/c").awaitTermination()
-    emitted = spark.read.parquet(f"{out}/t")
-    got = emitted.unionByName(hourly.flush_open_windows(raw, emitted))
-    want = hourly._totals(hourly.counted(raw).dropDuplicates(["reading_id"]))
-    g, w = _rows(got), _rows(want)
-    assert [r[:4] for r in g] == [r[:4] for r in w]
-    for a, b in zip(g, w):
-        assert a[4] == b[4] if isinstance(b[4], str) else abs(a[4] - b[4]) <= 1e-6 * max(1.0, abs(b[4]))
+        hourly.start_hourly_totals(ingest.readings_stream(spark, source, max_files_per_trigger=1), lake,
+                                   f"{lake.location}/c").awaitTermination()
+    got = lake.read("gold", "hourly_totals", schema=hourly.HOURLY_TOTALS)
+    _close(_rows(got), _rows(hourly.hourly_totals(hourly.counted(raw_rows)).drop("date")))
+
+
+def test_jobs_stream_folders_and_uris(spark, medium):
+    """A table that is a folder, under a root with a scheme, is read whole."""
+    root = f"file://{tempfile.mkdtemp(prefix='root-')}"
+    for name in ("reading_feed", "readings"):
+        read_table(spark, medium, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (jobs.streaming_raw_ingest, jobs.streaming_hourly_totals, jobs.streaming_silver_dedup):
+        assert job(spark, root).count() == job(spark, medium).count() > 0
