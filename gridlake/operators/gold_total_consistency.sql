@@ -5,6 +5,7 @@ m AS (SELECT date, country_code, sum(total_per_type_mw) AS v FROM (SELECT DISTIN
 k AS (SELECT date, country_code FROM p UNION SELECT date, country_code FROM a UNION SELECT date, country_code FROM m)
 SELECT k.date, k.country_code, p.v AS production_total, a.v AS accuracy_total, m.v AS mix_total,
        coalesce(p.v IS NOT NULL AND a.v IS NOT NULL AND m.v IS NOT NULL
+         AND greatest(p.v, a.v, m.v) - least(p.v, a.v, m.v) < CAST('infinity' AS DOUBLE)
          AND greatest(p.v, a.v, m.v) - least(p.v, a.v, m.v)
              <= 0.01 + 1e-9 * greatest(abs(p.v), abs(a.v), abs(m.v)), false) AS agree
 FROM k

@@ -3,7 +3,8 @@
 Round 0 removes NaN and infinite readings. Each later round computes the mean
 and population standard deviation of every series' remaining readings and
 removes readings more than ``k`` deviations away, until a round removes
-nothing.
+nothing. Readings that differ from the mean by no more than its rounding stay,
+so a series of equal readings loses none.
 
 Each round is one aggregate over the active rows and one join of per-series
 statistics (a small table that adaptive execution broadcasts). Series that
@@ -15,6 +16,8 @@ short and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from gridlake.schemas import NATURAL_KEY
 from gridlake.session import ensure_checkpoint_dir
 
 SERIES = ("country_code", "production_type")
+#: Relative error of a computed mean.
+ROUNDING = 1e-9
 
 
 def _on_series(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -33,7 +38,7 @@ def _on_series(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return joined.select("l.*", *[F.col(f"r.{c}") for c in extra])
 
 
-def sigma_clip_outliers(silver: DataFrame, k: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def sigma_clip_outliers(silver: DataFrame, k: float = 3.0) -> DataFrame:
     """Readings removed by iterative k-sigma clipping, with the removing round."""
     ensure_checkpoint_dir(silver.sparkSession)
     a = F.col("actual_load_mw")
@@ -41,11 +46,11 @@ def sigma_clip_outliers(silver: DataFrame, k: float = 3.0, max_rounds: int = 100
         "round", F.when(F.isnan(a) | (F.abs(a) == F.lit(float("inf"))), F.lit(0)).cast("int"))
     active = rows.checkpoint()
     settled: list[DataFrame] = []
-    for r in range(1, max_rounds + 1):
+    for r in count(1):  # each round but the last removes a reading, so there is a last
         stats = (active.where(F.col("round").isNull()).groupBy(*SERIES)
                  .agg(F.avg(a).alias("mean"), F.stddev_pop(a).alias("std")))
         marked = _on_series(active, stats, "left")
-        outside = F.col("round").isNull() & (F.abs(a - F.col("mean")) > F.lit(k) * F.col("std"))
+        outside = F.col("round").isNull() & (F.abs(a - F.col("mean")) > F.lit(k) * F.col("std") + F.lit(ROUNDING) * F.abs("mean"))
         marked = marked.withColumn("round", F.when(outside, F.lit(r)).otherwise(F.col("round")))
         marked = marked.drop("mean", "std").checkpoint()
         moving = marked.where(F.col("round") == r).select(*SERIES).distinct()

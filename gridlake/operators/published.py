@@ -8,7 +8,7 @@ joins: one shuffle, and NULL keys group together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY = ("date", "country_code")
@@ -87,6 +87,11 @@ def _stack(parts: dict[str, DataFrame], names: list[str]) -> DataFrame:
     return out
 
 
+def _close(difference: Column, size: Column) -> Column:
+    """Within the tolerance for totals of that size; NaN and infinity are close to nothing."""
+    return (difference < F.lit(float("inf"))) & (difference <= _tolerance(size))
+
+
 def _sum_or_null(name: str):
     return F.when(F.max(f"has_{name}") == 1, F.sum(name)).alias(name)
 
@@ -104,7 +109,7 @@ def gold_total_consistency(production: DataFrame, accuracy: DataFrame, mix: Data
     lo = F.least(*[F.col(n) for n in names])
     biggest = F.greatest(*[F.abs(n) for n in names])
     all_present = F.col(names[0]).isNotNull() & F.col(names[1]).isNotNull() & F.col(names[2]).isNotNull()
-    agree = F.coalesce(all_present & ((hi - lo) <= _tolerance(biggest)), F.lit(False))
+    agree = F.coalesce(all_present & _close(hi - lo, biggest), F.lit(False))
     return grouped.select(*_KEY, *names, agree.alias("agree"))
 
 
@@ -122,7 +127,7 @@ def stale_gold_days(computed_production: DataFrame, stored_production: DataFrame
     }
     grouped = _stack(parts, names).groupBy(*_KEY).agg(*[_sum_or_null(n) for n in names])
     s, c = F.col("stored_total"), F.col("computed_total")
-    close = F.abs(s - c) <= _tolerance(F.greatest(F.abs(s), F.abs(c)))
+    close = _close(F.abs(s - c), F.greatest(F.abs(s), F.abs(c)))
     status = (F.when(s.isNull(), "missing_gold").when(c.isNull(), "extra_gold")
               .when(F.coalesce(close, F.lit(False)), "match").otherwise("differs"))
     return grouped.select(*_KEY, "stored_total", "computed_total", status.alias("status"))

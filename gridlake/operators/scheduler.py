@@ -19,7 +19,7 @@ def date_completion_status(task_runs: DataFrame) -> DataFrame:
     cal = calendar_of(task_runs, "logical_date", name="logical_date")
     state = F.col("state")
     per_day = task_runs.groupBy("logical_date").agg(
-        F.count_distinct(F.when(state == "success", F.col("task_name"))).alias("ok"),
+        F.count_distinct(F.when((state == "success") & F.col("task_name").isin(*TASKS), F.col("task_name"))).alias("ok"),
         F.count_if(state == "failed").alias("failed"),
         F.count_if(state == "running").alias("running"))
     out = cal.join(per_day, "logical_date", "left")
@@ -32,7 +32,7 @@ def date_completion_status(task_runs: DataFrame) -> DataFrame:
 
 def finished_dates(task_runs: DataFrame) -> DataFrame:
     """Dates on which every task has at least one successful try."""
-    return (task_runs.where(F.col("state") == "success")
+    return (task_runs.where((F.col("state") == "success") & F.col("task_name").isin(*TASKS))
             .groupBy("logical_date").agg(F.count_distinct("task_name").alias("ok"))
             .where(F.col("ok") == len(TASKS)).select(F.col("logical_date").alias("date")))
 

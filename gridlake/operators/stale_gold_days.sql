@@ -8,7 +8,7 @@ WITH c AS (
 k AS (SELECT date, country_code FROM c UNION SELECT date, country_code FROM st)
 SELECT k.date, k.country_code, st.v AS stored_total, c.v AS computed_total,
        CASE WHEN st.v IS NULL THEN 'missing_gold' WHEN c.v IS NULL THEN 'extra_gold'
-            WHEN abs(st.v - c.v) <= 0.01 + 1e-9 * greatest(abs(st.v), abs(c.v)) THEN 'match'
+            WHEN abs(st.v - c.v) < CAST('infinity' AS DOUBLE) AND abs(st.v - c.v) <= 0.01 + 1e-9 * greatest(abs(st.v), abs(c.v)) THEN 'match'
             ELSE 'differs' END AS status
 FROM k
 LEFT JOIN c ON c.date IS NOT DISTINCT FROM k.date AND c.country_code IS NOT DISTINCT FROM k.country_code
