@@ -96,7 +96,10 @@ def run_days(lake: Lakehouse, readings: DataFrame, start: DateLike = None, end:
     raw_out = _outcomes(_for_days(quality.raw_gate(in_days, lo, hi), days))
     raw_ok = [d for d in days if raw_out.get(d, (0, False))[1]]
 
-    # silver: write the days whose raw check passed, then check them
+    # silver: write the days whose raw check passed, then check them. What earlier runs
+    # stored below a failed check goes, so no table shows a day that is blocked now.
+    lake.ensure("silver", "readings", schemas.SILVER)
+    lake.clear_days("silver", "readings", [d for d in days if d not in raw_ok])
     silver_out: dict[_dt.date, tuple[int, bool]] = {}
     if raw_ok:
         lake.replace_days(cleanse(readings.where(F.col("date").isin(raw_ok)), per_day=True),
@@ -107,6 +110,9 @@ def run_days(lake: Lakehouse, readings: DataFrame, start: DateLike = None, end:
 
     # gold: three independent branches over the days whose silver passed
     gold_out: dict[str, dict[_dt.date, tuple[int, bool]]] = {name: {} for name, *_ in GOLD_TABLES}
+    for _, table, _, schema in GOLD_TABLES:
+        lake.ensure("gold", table, schema)
+        lake.clear_days("gold", table, [d for d in days if d not in silver_ok])
     if silver_ok:
         silver = lake.read("silver", "readings", silver_ok[0], silver_ok[-1]).where(
             F.col("date").isin(silver_ok))
