@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.frames import text_volume
-from gridlake.llm.words import LETTERS, U64, Words, lists, mix, slices, split
+from gridlake.llm.words import LETTERS, U64, Words, lean, lists, mix, slices, split
 
 #: Bytes of benchmark text whose windows one pass over the documents looks for.
 PASS_BYTES = 16 << 20
@@ -102,6 +102,7 @@ def _patterns(items: list[tuple[str | None, str]], window: int) -> list[_Pattern
 
 
 def _search(patterns: list[_Patterns], names: list[str | None], into: str) -> Callable:
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = split(part.column("text"), LETTERS, fold=True)

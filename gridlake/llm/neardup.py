@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.frames import given_id, id_and_text, stored
 from gridlake.llm.graphs import components
-from gridlake.llm.words import SPACED, U64, Words, lists, mix, slices, split
+from gridlake.llm.words import SPACED, U64, Words, lean, lists, mix, slices, split
 
 BANDS, ROWS = 40, 8
 #: Shingles of one block, and documents of one block.
@@ -71,6 +71,7 @@ def _minima(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _keys(size: int) -> Callable:
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             codes, counts = _shingles(split(part.column("text"), SPACED, fold=True), size)
@@ -91,6 +92,7 @@ def _keys(size: int) -> Callable:
 
 def _sets(size: int) -> Callable:
     """Full shingle sets and one byte of each minimum."""
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             codes, counts = _shingles(split(part.column("text"), SPACED, fold=True), size)
@@ -145,6 +147,7 @@ def _confirm(percent: int) -> Callable:
         return _links(np.array(ids), np.array(block), [np.frombuffer(s, U64) for s in sets],
                       np.array([np.frombuffer(s, np.uint8) for s in sketches]), percent)
 
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, rows = None, []
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.frames import extended
-from gridlake.llm.words import U64, lists, mix, slices
+from gridlake.llm.words import U64, lean, lists, mix, slices
 
 _SPACE, _REAL_MARK = 0x2581, 0x110000  # how pieces write a space; that character itself, when a text has it
 _BASE = U64(0xD1342543DE82EF95)
@@ -152,6 +152,7 @@ def best_pieces(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
 
 
 def _encode(pieces: Pieces, text: str, out: str) -> Callable:
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: dict[str, int] = {}
         solved, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -185,6 +186,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
 
 
 def _decode(pieces: Pieces, column: str, out: str) -> Callable:
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled, sizes = np.frombuffer(b"".join(pieces.spelled), np.uint8), np.array([*map(len, pieces.spelled), 0])
         begin = np.cumsum(sizes) - sizes

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.frames import NO_ID, extended, id_and_text, text_volume, unused
-from gridlake.llm.words import U64, slices, split
+from gridlake.llm.words import U64, lean, slices, split
 
 #: Bytes of text whose windows one bucket compares, and words whose windows are sent together.
-BUCKET_BYTES = 24 << 20
-BATCH_WORDS = 1_000_000
+BUCKET_BYTES = 12 << 20
+BATCH_WORDS = 500_000
 _HASH_BYTES = 7  # with the bucket's own bits, over 60 bits tell windows apart
 
 _PACKED = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("known", pa.binary()),
@@ -84,6 +84,7 @@ def _pack(window: int, buckets: int) -> Callable:
             yield pa.record_batch([[int(hashes[here[0]] % U64(buckets))], [batch], [None], [None],
                                    *([x] for x in _places(ids[here], starts[here]))], schema=_PACKED)
 
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for part in slices(batches, "text"):
@@ -105,6 +106,7 @@ def _pack(window: int, buckets: int) -> Callable:
     return run
 
 
+@lean
 def _repeated(bucket: pa.Table) -> pa.Table:
     """Places of the windows whose hash occurs twice or more in a bucket."""
     rows = bucket.to_pylist()
@@ -125,6 +127,7 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     return pa.Table.from_batches(out, _FOUND)
 
 
+@lean
 def _by_document(batch: pa.Table) -> pa.Table:
     """Put together what all buckets found in one batch of documents."""
     parts = [_unpacked(*x) for x in zip(*(batch[c].to_pylist() for c in ("ids", "counts", "starts")), strict=True)]
@@ -175,6 +178,7 @@ def _cut(window: int, starts: str, into: str) -> Callable:
     kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.struct([
         ("start", pa.int32()), ("end", pa.int32())])))])
 
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             texts, removal = zip(*map(one, part.column("text").to_pylist(), part.column(starts).to_pylist()), strict=True)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlake.llm.frames import extended, labelled_sample
-from gridlake.llm.words import LETTERS, U64, Words, slices, split
+from gridlake.llm.words import LETTERS, U64, Words, lean, slices, split
 
 #: Clean and toxic training documents at most.
 SAMPLE = 3000, 1000
@@ -174,6 +174,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = S
 def _tag(model: Tagger, threshold: float, into: str) -> Callable:
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
+    @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = split(part.column("text"), LETTERS, fold=True)

@@ -8,8 +8,11 @@ process; two different words or windows share one with a chance near 2**-60.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import wraps
+from inspect import isgeneratorfunction
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +136,35 @@ def split(column: pa.Array, inside: np.ndarray = SPACED, fold: bool = False) ->
     return words
 
 
+def _give_back() -> None:
+    """Return freed memory to the system, which allocators keep otherwise."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def lean(task: Callable) -> Callable:
+    """The same function over batches or a table, keeping no freed memory when it ends.
+
+    Python workers outlive their tasks, and several can wait beside those at work.
+    """
+    if isgeneratorfunction(task):
+        @wraps(task)
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            try:
+                yield from task(batches)
+            finally:
+                _give_back()
+    else:
+        @wraps(task)
+        def run(table: pa.Table) -> pa.Table:
+            try:
+                return task(table)
+            finally:
+                _give_back()
+    return run
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part has at most ``max_bytes`` of text, or one row."""
     for batch in batches:
