@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m gridlake JOB ROOT [--out PATH] [--show N] [--local]
+    python -m gridlake JOB ROOT [--start DATE] [--end DATE] [--enforce] [--out PATH] [--show N] [--local]
     spark-submit -m gridlake ...   (or any launcher that runs this module)
 
-``ROOT`` is the folder with the input tables. The result is written as
+``ROOT`` is the folder with the input tables. Jobs that take a date range run for
+``--start`` to ``--end``; with ``--enforce``, gates and gated runs end with an error if a check fails. The result is written as
 Parquet to ``--out`` or shown on the console. Without ``--local`` the
 session comes from the launcher's configuration (``getOrCreate``); with it,
 a local session is started.
@@ -32,9 +33,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--local", action="store_true", help="start a local session")
+    parser.add_argument("--start", help="first date, as YYYY-MM-DD")
+    parser.add_argument("--end", help="last date, as YYYY-MM-DD")
+    parser.add_argument("--enforce", action="store_true", help="fail if a check fails")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    given = {k: v for k in ("start", "end", "enforce") if (v := getattr(args, k))}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{min(unknown)}")
     spark = local_session() if args.local else SparkSession.builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = job(spark, args.root, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

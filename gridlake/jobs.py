@@ -18,7 +18,7 @@ from gridlake import schemas
 from gridlake.functions.calendar import DateLike
 from gridlake.operators import cleanse as cl
 from gridlake.operators import (
-    analytics, audit, gold, outliers, profiles, published, quality, scheduler, sketches,
+    analytics, audit, capacity, gold, history, outliers, profiles, published, quality, scheduler, sketches,
 )
 from gridlake.plans import backfill, daily_run, merge, serving
 from gridlake.plans.store import Lakehouse
@@ -332,6 +332,27 @@ def gap_fill_interpolation(spark: SparkSession, root: str, max_gap_hours: int =
     return analytics.gap_fill_interpolation(_silver(spark, root), max_gap_hours)
 
 
+def forecast_error_by_load_band(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error per area and load decile."""
+    return analytics.forecast_error_by_load_band(_silver(spark, root))
+
+
+def source_switch_events(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which an area's leading source changes."""
+    return analytics.source_switch_events(_silver(spark, root))
+
+
+def capacity_factor_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily production of each source over its installed capacity."""
+    raw = read_table(spark, root, "readings")
+    return capacity.capacity_factor_daily(raw, read_table(spark, root, "installed_capacity"))
+
+
+def reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each reading with the period in which it was the newest."""
+    return history.reading_history(read_table(spark, root, "readings"))
+
+
 # sketches, outliers and models ------------------------------------------------------
 
 def approx_load_quantiles(spark: SparkSession, root: str) -> DataFrame:

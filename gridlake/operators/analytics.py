@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.calendar import DateLike, in_date_range
-from gridlake.functions.timeutc import MICROS_PER_HOUR, is_whole_hour, utc_date, utc_hour, utc_month
+from gridlake.functions.rounding import stable_round
+from gridlake.functions.timeutc import (
+    MICROS_PER_HOUR, hour_start, is_whole_hour, utc_date, utc_hour, utc_month,
+)
 from gridlake.schemas import RENEWABLE_SOURCES, SOURCES
 
 
@@ -243,14 +246,16 @@ def energy_mix_pivot(silver: DataFrame, sources: tuple[str, ...] = SOURCES) -> D
 def production_rollup(silver: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Totals by area and source, by area, by source and overall.
 
-    ``cube`` computes the four groupings in one aggregate; ``grouping_id``
+    Readings shrink to one row per area and source before ``cube`` copies each
+    row for the four groupings; ``grouping_id``
     names the level, so a NULL code in the data stays distinct from the
     NULL of a subtotal.
     """
     rows = silver.where(in_date_range("date", start, end)) if (start or end) else silver
-    cubed = rows.cube("country_code", "production_type").agg(
-        F.grouping_id().alias("g"), F.sum(_a()).alias("total_actual_mw"),
-        F.count(F.lit(1)).alias("readings"))
+    per_source = rows.groupBy("country_code", "production_type").agg(
+        F.sum(_a()).alias("mw"), F.count(F.lit(1)).alias("n"))
+    cubed = per_source.cube("country_code", "production_type").agg(
+        F.grouping_id().alias("g"), F.sum("mw").alias("total_actual_mw"), F.sum("n").alias("readings"))
     level = (F.when(F.col("g") == 0, "area_source").when(F.col("g") == 1, "area")
              .when(F.col("g") == 2, "source").otherwise("all"))
     return cubed.select(level.alias("level"), "country_code", "production_type",
@@ -317,3 +322,44 @@ def gap_fill_interpolation(silver: DataFrame, max_gap_hours: int = 6) -> DataFra
         (F.col("a0") + (F.col("a1") - F.col("a0")) * frac).alias("actual_load_mw"),
         (F.col("f0") + (F.col("f1") - F.col("f0")) * frac).alias("forecast_load_mw"),
         utc_date(ts).alias("date"))
+
+
+# forecast error by load, and leading sources ---------------------------------------
+
+def forecast_error_by_load_band(silver: DataFrame, bands: int = 10) -> DataFrame:
+    """Forecast error per area and load band, where the last band holds the highest loads.
+
+    Readings shrink to one row per area and hour before hours are ranked. An hour with a
+    NaN or infinite measure is left out whole. Errors are means over readings.
+    """
+    finite = [~F.isnan(c) & (F.abs(c) < float("inf")) for c in (_a(), _f())]
+    hours = (silver.where(F.col("datetime").isNotNull()).groupBy("country_code", "datetime")
+             .agg(F.sum(_a()).alias("load_mw"), F.count(F.lit(1)).alias("readings"),
+                  F.sum(F.abs(_a() - _f())).alias("error"), F.sum(_a() - _f()).alias("excess"),
+                  F.min(finite[0] & finite[1]).alias("finite"))
+             .where("finite"))
+    area = Window.partitionBy("country_code")
+    rank = F.row_number().over(area.orderBy(stable_round("load_mw", 2), "datetime"))
+    band = F.floor(bands * (rank - 1) / F.count(F.lit(1)).over(area)) + 1
+    return (hours.withColumn("load_band", band.cast("int")).groupBy("country_code", "load_band")
+            .agg(F.count(F.lit(1)).alias("hours"),
+                 F.min("load_mw").alias("min_load_mw"), F.max("load_mw").alias("max_load_mw"),
+                 (F.sum("error") / F.sum("readings")).alias("mae"),
+                 (F.sum("excess") / F.sum("readings")).alias("bias")))
+
+
+def source_switch_events(silver: DataFrame) -> DataFrame:
+    """Hours in which another source leads an area than in its last hour with readings.
+
+    The source of an hour's largest single reading leads; ties go to the first name, a missing name last.
+    """
+    order = F.struct((-_a()).alias("a"), F.col("production_type").isNull().alias("unnamed"),
+                     F.col("production_type").alias("name"))
+    leaders = (silver.where(F.col("datetime").isNotNull() & ~F.isnan(_a()))
+               .groupBy("country_code", hour_start("datetime").alias("hour"))
+               .agg(F.min(order).alias("first")))
+    before = F.lag("first").over(Window.partitionBy("country_code").orderBy("hour"))
+    return (leaders.withColumn("before", before)
+            .where(F.col("before").isNotNull() & ~F.col("before.name").eqNullSafe(F.col("first.name")))
+            .select(utc_date("hour").alias("date"), "country_code", F.col("hour").alias("datetime"),
+                    F.col("before.name").alias("from_source"), F.col("first.name").alias("to_source")))

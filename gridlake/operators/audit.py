@@ -18,7 +18,7 @@ from gridlake.functions.calendar import DateLike, as_date, calendar_of
 from gridlake.functions.timeutc import (
     MICROS_PER_HOUR, at_utc_hour, hour_start, parse_utc_text, utc_date,
 )
-from gridlake.operators.cleanse import cleanse
+from gridlake.operators.cleanse import cleanse, in_range
 from gridlake.schemas import NATURAL_KEY, SOURCES
 
 
@@ -31,17 +31,18 @@ def duplicate_key_report(raw: DataFrame) -> DataFrame:
     """Natural keys with more than one raw row, and how they repeat.
 
     Rows that share a ``reading_id`` are exact copies, so the first step
-    collapses copies per (key, id), with its partial step map-side. The second
-    step per key then counts ids directly and keeps the key's small set of
-    loads. No row is expanded for the two distinct counts, and a key re-sent
-    thousands of times is spread over the first step's (key, id) groups.
+    collapses copies per (key, id), the second counts ids per (key, load), and
+    the last counts loads per key. Each is a partial aggregate of fixed-width
+    counts, so a key re-sent by ever more loads never gathers in one task.
     """
     per_id = raw.groupBy(*NATURAL_KEY, "reading_id").agg(
         F.count(F.lit(1)).alias("copies"), F.first("load_id").alias("load_id"))
-    return (per_id.groupBy(*NATURAL_KEY)
+    per_load = per_id.groupBy(*NATURAL_KEY, "load_id").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("ids"))
+    return (per_load.groupBy(*NATURAL_KEY)
             .agg(F.sum("copies").alias("rows"),
-                 F.count(F.lit(1)).alias("distinct_ids"),
-                 F.size(F.collect_set("load_id")).cast("long").alias("distinct_loads"))
+                 F.sum("ids").alias("distinct_ids"),
+                 F.count("load_id").alias("distinct_loads"))
             .where(F.col("rows") > 1))
 
 
@@ -59,7 +60,7 @@ def late_arrival_report(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
 def raw_silver_reconciliation(raw: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Per day: raw rows, distinct keys and silver rows, with the drop split."""
     cal = calendar_of(raw, "date", start, end)
-    ranged = raw.where(F.col("date").isNotNull())
+    ranged = in_range(raw, start, end)
     counts = ranged.groupBy("date").agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_distinct(_key()).alias("distinct_keys"))
     silver = cleanse(raw, start, end).groupBy("date").agg(F.count(F.lit(1)).alias("silver_rows"))

@@ -64,7 +64,7 @@ def merge_late(lake: Lakehouse, raw: DataFrame, cutoff: _dt.datetime,
         cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"k.{k}")) for k in NATURAL_KEY]
         return near.alias("a").join(late_keys.alias("k"), cond, "left_semi")
 
-    newest = newest_rows(of_late_keys(dated))
+    newest = newest_rows(of_late_keys(dated)).checkpoint(eager=True)  # read three times below
     stored = lake.read("silver", table, schema=schemas.SILVER)
     touched = of_late_keys(stored).select("date").unionByName(newest.select("date")).distinct()
     days = sorted(set(late_days) | {r.date for r in touched.collect()})

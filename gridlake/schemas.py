@@ -13,9 +13,6 @@ SOURCES = ("Solar", "Wind", "Hydro", "Nuclear", "Gas", "Coal", "Oil")
 # Renewable sources, the default set for renewable shares.
 RENEWABLE_SOURCES = ("Solar", "Wind", "Hydro")
 
-# The six areas the pipeline was first built for.
-CLASSIC_AREAS = ("ES", "PT", "FR", "GB", "IR", "DE")
-
 # The ten scheduler tasks of one run date, in dependency order.
 TASKS = (
     "raw_write", "raw_check", "silver_write", "silver_check",
@@ -65,6 +62,11 @@ AREAS = _struct(
     ("production_types", T.ArrayType(S, True)), ("active_from", DT),
 )
 
+INSTALLED_CAPACITY = _struct(
+    ("capacity_id", L), ("country_code", S), ("production_type", S), ("capacity_mw", D),
+    ("valid_from", DT),
+)
+
 TASK_RUNS = _struct(
     ("run_id", L), ("logical_date", DT), ("task_name", S), ("try_number", I),
     ("state", S), ("start_ts", TS), ("end_ts", TS),
@@ -119,6 +121,7 @@ INPUT_TABLES = {
     "readings": READINGS,
     "reading_feed": READING_FEED,
     "areas": AREAS,
+    "installed_capacity": INSTALLED_CAPACITY,
     "task_runs": TASK_RUNS,
     "production_daily": PRODUCTION_DAILY,
     "mix_daily": MIX_DAILY,

@@ -6,6 +6,7 @@ one. :func:`local_session` exists for tests, notebooks and the command line.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -58,25 +59,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable, reading the session's setting.
 
     The folder must be shared by all executors, so it is taken from
-    ``spark.checkpoint.dir``. Without it, the session's warehouse folder is
-    used, which on a cluster is shared storage as well.
+    ``spark.checkpoint.dir``. Only on a single machine may it be unset; the
+    session's warehouse folder is used then.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        folder = spark.conf.get(WAREHOUSE_CONF).rstrip("/") + "/_checkpoints"
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or f"{_shared_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def _shared_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder, or on a single machine the warehouse folder."""
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    return (root or spark.conf.get(WAREHOUSE_CONF)).rstrip("/")
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one job's tables under the shared work root.
 
-    The root is the session's checkpoint folder, or else its warehouse
-    folder. Each call returns a path nobody has used yet, so concurrent
+    The root is the session's checkpoint folder; on a single machine, the
+    warehouse folder if none is set. Each call returns a path nobody has used yet, so concurrent
     jobs never share tables.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WAREHOUSE_CONF)
-    return f"{root.rstrip('/')}/gridlake-{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_root(spark)}/gridlake-{purpose}-{uuid.uuid4().hex[:12]}"

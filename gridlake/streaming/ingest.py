@@ -12,6 +12,7 @@ readers of the table see only committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,15 +46,17 @@ def readings_stream(spark: SparkSession, folder: str, file_glob: str | None = No
 
 
 def start_raw_ingest(feed: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                     available_now: bool = True, interval: str = "1 minute",
+                     writers_per_date: int = 4) -> StreamingQuery:
     """Start appending parsed feed records to the raw table at ``table_path``.
 
     ``available_now`` processes what has arrived and stops (a scheduled
     catch-up); otherwise the query keeps running at ``interval``.
     """
-    # One writer per date per batch, so late records do not scatter small files
-    # from every task into every date folder.
-    writer = (parse_feed(feed).repartition("date").writeStream.format("parquet").partitionBy("date")
+    # A few writers per date and batch: late records do not scatter small files into every date
+    # folder, and neither one busy date nor all records without a date end up in one task.
+    share = F.pmod(F.xxhash64("record_id"), F.lit(writers_per_date))
+    writer = (parse_feed(feed).repartition("date", share).writeStream.format("parquet").partitionBy("date")
               .option("path", table_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
