@@ -4,7 +4,8 @@ The language model works on characters: bytes fall into 64 classes, and runs of
 ``ORDER`` classes are counted over the whole corpus in Spark. With that few classes the
 counts have a proven bound of 64**ORDER rows, whatever the corpus, so the finished
 modified Kneser-Ney model can travel to every task as sorted arrays. A document's
-perplexity must lie within the band of its language.
+perplexity must lie within the band of its language. Model and bands come from different
+texts only: however often a text is repeated, it counts once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from gridlake.llm.words import LINES, U64, mix, slices, split, text_bytes
 ORDER, BITS = 4, 6
 #: How far a log perplexity may lie beyond the quartiles of its language, in interquartile ranges.
 FENCE = 3.0
+#: Least interquartile range of log perplexities, for languages whose texts are nearly all alike.
+LEAST_RANGE = 0.025
 #: Word rules: fewest words, and the largest share (in %) of words inside repeated three-word windows.
 MIN_WORDS, MAX_REPEATED = 50, 50
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -120,8 +123,10 @@ def smooth(keys: np.ndarray, counts: np.ndarray, order: int) -> Model:
 
 
 def train(docs: DataFrame) -> Model:
-    """Count the runs of all texts and smooth them."""
-    counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count, "run int, n long")
+    """Count the runs of all different texts and smooth them."""
+    text = F.col("text").cast("string")
+    counts = (docs.groupBy(F.xxhash64(text)).agg(F.first(text).alias("text")).select("text")
+              .mapInArrow(_count, "run int, n long")
               .groupBy("run").agg(F.sum("n").alias("n")).toArrow())
     keys, n = counts["run"].to_numpy(), counts["n"].to_numpy()
     order = np.argsort(keys)
@@ -162,12 +167,12 @@ def _measure(model: Model) -> Callable:
             with np.errstate(invalid="ignore", divide="ignore"):
                 mean = -_per_text(np.where(inside, table[keys], 0).astype(float), bounds) / count
             yield pa.record_batch([
-                part.column("doc_id"), part.column("lang"), *(pa.array(x.astype(np.int64)) for x in (
+                part.column("doc_id"), part.column("lang"), part.column("same"), *(pa.array(x.astype(np.int64)) for x in (
                     words.counts, _per_text(chars[words.end] - chars[words.start], words.first),
                     _per_text(_SYMBOLS[data], bounds), doubled,
                     _per_text(again[: len(words.code)], words.first))),
                 pa.array(mean, mask=count == 0)], names=[
-                "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+                "doc_id", "lang", "same", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
 
     return run
 
@@ -181,17 +186,19 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     :data:`MIN_WORDS` words, or over :data:`MAX_REPEATED` % repeated), ``log_perplexity``, the ``lower`` and
     ``upper`` end of the band, and ``kept``.
 
-    Bands come from all documents of a language that pass the rules; a null language is one of
+    Bands come from the different texts of a language that pass the rules, and reach :data:`FENCE` times their
+    interquartile range, or :data:`LEAST_RANGE` if that is more, beyond the quartiles. A null language is one of
     its own. A null text counts as empty, fails the rules and has no perplexity.
     """
-    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")
+                       ).withColumn("same", F.xxhash64("text"))
     measured = stored(rows.mapInArrow(_measure(train(rows)), (
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, n_words long, word_chars long, "
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, same long, n_words long, word_chars long, "
         "n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"))
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED} * n_words")))
-    bands = (measured.where("not base_failed").groupBy("lang")
-             .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
-             .select(F.col("lang").alias("of"), (F.col("q")[0] - FENCE * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
-                     (F.col("q")[1] + FENCE * (F.col("q")[1] - F.col("q")[0])).alias("upper")))
-    return (measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+    texts = measured.where("not base_failed").groupBy("lang", "same").agg(F.min("log_perplexity").alias("log_perplexity"))
+    reach = FENCE * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_RANGE))
+    bands = (texts.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
+             .select(F.col("lang").alias("of"), (F.col("q")[0] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper")))
+    return (measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of", "same")
             .withColumn("kept", ~F.col("base_failed") & F.col("log_perplexity").between(F.col("lower"), F.col("upper"))))

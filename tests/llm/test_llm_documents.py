@@ -178,6 +178,15 @@ def test_counting_rules(docs, odd):
             assert q.base_failed == (len(w) < 50 or 2 * again > len(w)) and not (q.base_failed and q.kept)
 
 
+def test_copies_do_not_move_the_perplexity_band(spark, docs):
+    clean = (fluency.score_fluency(docs).where("kept and lang = 'es'").select("doc_id").join(docs, "doc_id")
+             .select("doc_id", "lang", "text").dropDuplicates(["text"]).orderBy("doc_id").collect())
+    assert len(clean) > 10
+    copies = [(-i - 1, "es", clean[0].text) for i in range(4 * len(clean))]
+    frame = spark.createDataFrame([*clean, *copies], "doc_id long, lang string, text string")
+    assert fluency.score_fluency(frame).where("kept").count() >= 0.95 * len(clean) + len(copies)
+
+
 def test_language_model_sums_to_one(docs, none):
     for frame in (docs, none):
         chances = np.exp(fluency.train(frame).table().reshape(-1, 1 << fluency.BITS)).sum(axis=1)
