@@ -1,8 +1,8 @@
 """Find licence notices inside texts.
 
-Winnowing picks a few word-run hashes of every notice and every text, such that any common
-run of ``RUN + SPREAD - 1`` words shares at least one. An inverted index of the notices'
-hashes gives candidates, and a banded local alignment of words tells how much of a
+An inverted index holds hashes of word runs: every run of a notice of fewer than ``BRIEF``
+words, and of longer notices those that winnowing picks, at least one in any ``RUN + SPREAD - 1``
+words. Every run of a text is looked up there, which gives candidates, and a banded local alignment of words tells how much of a
 notice a text holds, and where, despite changed, missing or added words.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from gridlake.llm.words import LETTERS, Words, slices, split
 
 RUN, SPREAD = 3, 3
+#: Words from which on a notice is long.
+BRIEF = 12
 #: Words that an alignment may drift from where a candidate was found.
 BAND = 8
 #: Least share of a notice's words that a text must hold.
@@ -42,17 +44,13 @@ NOTICES = [
 
 
 def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the runs that winnowing picks: the least of each ``SPREAD`` neighbours."""
+    """First word and hash of the notices' runs in the index: all of a short notice, else the least of each ``SPREAD``."""
     at, codes = words.windows(RUN)
     text = words.text_of()[at]
-    picked = np.zeros(len(at), bool)
-    runs = np.bincount(text, minlength=len(words.counts))
-    for size in range(1, SPREAD + 1):  # texts of fewer runs have one window of all their runs
-        if len(at) < size:
-            break
-        begin = np.flatnonzero(text[size - 1:] == text[: len(text) - size + 1])
-        begin = begin[runs[text[begin]] == size] if size < SPREAD else begin
-        window = np.stack([codes[begin + k] for k in range(size)])
+    picked = words.counts[text] < BRIEF
+    if len(at) >= SPREAD:
+        begin = np.flatnonzero(text[SPREAD - 1:] == text[: len(text) - SPREAD + 1])
+        window = np.stack([codes[begin + k] for k in range(SPREAD)])
         picked[begin + window.argmin(axis=0)] = True
     return at[picked], codes[picked]
 
@@ -100,7 +98,7 @@ def _scan(notices: list[tuple[str, str]], least: float) -> Callable:
 
     def hits(words: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, notice, first and last word, and coverage."""
-        at, mine = _fingerprints(words)
+        at, mine = words.windows(RUN)
         a, b = np.searchsorted(codes, mine, "left"), np.searchsorted(codes, mine, "right")
         n = b - a
         posting = places[np.arange(n.sum()) + np.repeat(a - np.cumsum(n) + n, n)]

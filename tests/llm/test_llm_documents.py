@@ -235,6 +235,12 @@ def test_license_notices(spark, odd):
     assert {len(r.notices) for r in licenses.find_licenses(odd).collect()} == {0}
 
 
+def test_short_notices_are_found_after_any_words(spark):
+    frame = spark.createDataFrame([(i, f"word{i} other{i * 7} All rights reserved.") for i in range(200)],
+                                  "doc_id long, text string")
+    assert {tuple(n.license for n in r.notices) for r in licenses.find_licenses(frame).collect()} == {("proprietary",)}
+
+
 def test_empty_tables(none, items):
     assert repeats.remove_repeats(none).count() == 0
     assert neardup.near_duplicates(none).count() == 0
