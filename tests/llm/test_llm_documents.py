@@ -235,6 +235,21 @@ def test_license_notices(spark, odd):
     assert {len(r.notices) for r in licenses.find_licenses(odd).collect()} == {0}
 
 
+def test_each_notice_names_its_own_license(spark):
+    want = {
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "All rights reserved.": ["proprietary"], "Released under the MIT License.": ["MIT"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY.": ["CC-BY"], "See CC-BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        "a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["CC-BY-NC-ND-3.0"],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under the Apple License.": [],
+        **{text: [name] for name, text in licenses.NOTICES}}
+    frame = spark.createDataFrame([(i, f"Some words\n{text} And more") for i, text in enumerate(want)], "doc_id long, text string")
+    got = {r.doc_id: [n.license for n in r.notices] for r in licenses.find_licenses(frame).collect()}
+    assert {text: got[i] for i, text in enumerate(want)} == want
+
+
 def test_short_notices_are_found_after_any_words(spark):
     frame = spark.createDataFrame([(i, f"word{i} other{i * 7} All rights reserved.") for i in range(200)],
                                   "doc_id long, text string")
