@@ -3,7 +3,8 @@
 Every run of text belongs to a block, and every block to a path of tags from the root.
 Article text gathers on few paths with long, punctuated blocks. For each path of a page
 the text length and the punctuation per block are smoothed over neighbouring paths
-and fused into one score; blocks inside the containers of high-scoring paths are kept.
+and fused into one score; blocks inside the containers of high-scoring paths are kept,
+and with them all others of the article or main element around them, such as its title.
 Elements whose name or class says that they are no article text never count.
 """
 
@@ -46,9 +47,12 @@ def _is_other(tag: str, attributes: str) -> bool:
                for word in re.split(r"[^a-z]+", "".join(groups).lower()))
 
 
-def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Path and text of each block in page order, without the elements that never count."""
-    stack: list[tuple[str, bool]] = []  # block elements, and whether each or one around it never counts
+def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...]]]:
+    """Path, text and enclosing articles of each block in page order, without the elements that never count.
+
+    Articles are ``article`` and ``main`` elements, outermost first, each by where it begins.
+    """
+    stack: list[tuple[str, bool, int]] = []  # block elements, whether each or one around it never counts, and where it begins
     parts: list[str] = []
     at = 0
 
@@ -56,7 +60,8 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(tag for tag, _ in stack), text
+            yield (tuple(tag for tag, _, _ in stack), text,
+                   tuple(begin for tag, _, begin in stack if tag in ("article", "main")))
 
     while m := _TAG.search(html, at):
         hidden = bool(stack) and stack[-1][1]
@@ -74,7 +79,7 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag == "br":
             parts.append(" ")
             continue
-        if tag in _INLINE and not (not m[1] and _is_other(tag, m[3])) and all(t != tag for t, _ in stack):
+        if tag in _INLINE and not (not m[1] and _is_other(tag, m[3])) and all(t != tag for t, _, _ in stack):
             continue
         yield from flush()
         if m[1]:
@@ -88,7 +93,7 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             while stack and stack[-1][0] in _SAME.get(tag, ()):
                 stack.pop()
             hidden = bool(stack) and stack[-1][1]
-            stack.append((tag, hidden or _is_other(tag, m[3])))
+            stack.append((tag, hidden or _is_other(tag, m[3]), at))
     if not (stack and stack[-1][1]):
         parts.append(html[at:])
     yield from flush()
@@ -98,7 +103,7 @@ def main_text(html: str | None) -> str:
     """The main text of one page: its blocks joined by line ends, or an empty string."""
     blocks = list(_blocks(html or ""))
     size: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, text in blocks:
+    for path, text, _ in blocks:
         total = size[path]
         total[0] += len(text)
         total[1] += len(_PUNCTUATION.findall(text))
@@ -113,7 +118,13 @@ def main_text(html: str | None) -> str:
         score[path[:-1]] = max(score.get(path[:-1], 0.0), length * (1 + marks))
     least = THRESHOLD * max(score.values(), default=0.0)
     chosen = {path for path, s in score.items() if s >= least}
-    return "\n".join(text for path, text in blocks if any(path[:k] in chosen for k in range(len(path) + 1)))
+    content = [any(path[:k] in chosen for k in range(len(path) + 1)) for path, _, _ in blocks]
+    around = [articles for (_, _, articles), is_content in zip(blocks, content, strict=True) if is_content]
+    shared = set(around[0]).intersection(*around) if around else set()
+    # Without an article around all content, each part of it brings its own.
+    whole = {max(shared)} if shared else {articles[-1] for articles in around if articles}
+    return "\n".join(text for (_, text, articles), is_content in zip(blocks, content, strict=True)
+                     if is_content or not whole.isdisjoint(articles))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,8 @@ ARTICLE = "Once there was a town, and it was quiet. Nobody went out; why would t
     (f"<nav><a href='/'>Home</a></nav><article><h1>Town</h1><p><b>{ARTICLE}<br><p>It&nbsp;ended.</p></article><footer>c</footer>",
      f"Town\n{ARTICLE}\nIt ended."),
     (f"<div class='sidebar'>{ARTICLE}</div><div id=main><p>{ARTICLE}</p></div><div class='comments'><p>{ARTICLE}</p></div>", ARTICLE),
+    (f"<article><h1>Town</h1><div><p>{ARTICLE}</p><p>{ARTICLE}</p></div><ul><li>a<li>b</ul><nav>no</nav></article><p>no",
+     f"Town\n{ARTICLE}\n{ARTICLE}\na\nb"),
     (f"<script>var t='</p><p>no';</script><!-- <p>no</p> --><form><p>no</p></form><p>{ARTICLE}", ARTICLE),
 ])
 def test_main_text(html, text):
