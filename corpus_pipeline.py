@@ -26,10 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = neardup.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    """One document of each group of near duplicates: the smallest id, and among equal ids the smallest text hash.
+
+    Rows are told apart by a number that is written down first, so ids may repeat or be null.
+    """
+    row = unused("row", docs)
+    folder = f"{ensure_checkpoint_dir(spark)}/numbered-{uuid.uuid4().hex[:12]}"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = neardup.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.col(row).alias("row"))
+    ranks = numbered.select(F.col(row).alias("of"), rank.alias("rank"))
+    first = (groups.select(F.col("doc_id").alias("of"), "component_id").join(ranks, "of")
+             .groupBy("component_id").agg(F.min("rank").alias("rank")).select(F.col("rank.row").alias("first")))
+    return numbered.join(first, numbered[row] == first["first"], "left_semi").drop(row)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,6 +73,15 @@ def test_extraction_keeps_every_page(spark):
     assert sorted(r.text for r in maintext.extract_main_text(pages).collect()) == ["", "", "x"]
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark, medium):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("oak", "elm", "ash")]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 3 + [(None, texts[2]), (2, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages):
+        docs = stage(spark, docs, medium).checkpoint()
+    assert sorted(map(tuple, docs.collect()), key=str) == [(1, texts[0]), (2, texts[2]), (None, texts[1])]
+
+
 def test_pipeline_keeps_clean_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
