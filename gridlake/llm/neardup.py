@@ -1,8 +1,8 @@
 """Group near-duplicate documents by the Jaccard similarity of their word shingles.
 
 1. Every document gets many universal hash minima over its shingles. Runs of
-   ``ROWS`` minima form ``BANDS`` keys; two documents at the threshold share one with a
-   chance above 1 - 10**-5. Documents with equal shingle sets count once.
+   minima form keys, as long as they can be while two documents at the threshold, whatever
+   it is, share one with a chance above 1 - 10**-5. Documents with equal shingle sets count once.
 2. Documents that share keys, directly or through others, form a neighbourhood:
    connected components over links to each key's smallest document.
 3. Within a neighbourhood, minima kept to one byte each estimate every similarity, and
@@ -26,14 +26,22 @@ from gridlake.llm.frames import given_id, id_and_text, stored
 from gridlake.llm.graphs import components
 from gridlake.llm.words import SPACED, U64, Words, lean, lists, mix, slices, split
 
-BANDS, ROWS = 40, 8
+MINIMA = 320
+#: Largest chance that two documents at the threshold share no key.
+MISSED = 1e-5
 #: Shingles of one block, and documents of one block.
 BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 2000
 _SLACK = 0.1  # an estimate from 320 minima is off by this much once in a million pairs
-_DRAW = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, (2, BANDS * ROWS)).astype(U64)
+_DRAW = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, (2, MINIMA)).astype(U64)
 _A, _B = _DRAW[0] * U64(2) + U64(1), _DRAW[1]
 
 
+def bands_and_rows(percent: int) -> tuple[int, int]:
+    """How many keys a document gets, and from how many minima each."""
+    rows = max((r for r in range(1, MINIMA + 1) if (1 - (percent / 100) ** r) ** (MINIMA // r) <= MISSED), default=1)
+    return MINIMA // rows, rows
+
+
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted, and how many each text has.
 
@@ -70,21 +78,23 @@ def _minima(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _keys(size: int) -> Callable:
+def _keys(size: int, percent: int) -> Callable:
+    n_bands, n_rows = bands_and_rows(percent)
+
     @lean
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             codes, counts = _shingles(split(part.column("text"), SPACED, fold=True), size)
             minima = _minima(codes, counts)
-            bands = np.zeros((len(minima), BANDS), U64)
-            for k in range(ROWS):
-                bands = mix(bands * U64(0x9E3779B97F4A7C15) + minima[:, k::ROWS])
-            bands ^= np.arange(BANDS, dtype=U64) * U64(0xD1342543DE82EF95)
+            bands = np.zeros((len(minima), n_bands), U64)
+            for k in range(n_rows):
+                bands = mix(bands * U64(0x9E3779B97F4A7C15) + minima[:, k: n_bands * n_rows: n_rows])
+            bands ^= np.arange(n_bands, dtype=U64) * U64(0xD1342543DE82EF95)
             ends = np.cumsum(counts)
             same = [hashlib.blake2b(codes[e - n: e].tobytes(), digest_size=16).digest() if n else None
                     for n, e in zip(counts.tolist(), ends.tolist(), strict=True)]
             yield pa.record_batch([part.column("id"), pa.array(counts, pa.int64()), pa.array(same, pa.binary()),
-                                   lists(bands.view(np.int64).ravel(), np.where(counts > 0, BANDS, 0), pa.int64())],
+                                   lists(bands.view(np.int64).ravel(), np.where(counts > 0, n_bands, 0), pa.int64())],
                                   names=["id", "n_shingles", "same", "bands"])
 
     return run
@@ -198,7 +208,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     share the group null.
     """
     rows = id_and_text(docs)
-    marked = stored(rows.mapInArrow(_keys(size), "id long, n_shingles long, same binary, bands array<long>"))
+    marked = stored(rows.mapInArrow(_keys(size, percent), "id long, n_shingles long, same binary, bands array<long>"))
     copies = marked.where("same is not null").groupBy("same", "n_shingles").agg(
         F.min("id").alias("id"), F.first("bands").alias("bands"))
     near = stored(_blocks(_neighbourhoods(copies)))

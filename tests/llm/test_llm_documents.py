@@ -101,6 +101,12 @@ def test_near_duplicate_groups(docs, odd):
         assert got == similar_groups(frame.collect(), 85)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95, 100])
+def test_similar_pairs_share_a_key(percent):
+    bands, rows = neardup.bands_and_rows(percent)
+    assert bands * rows <= neardup.MINIMA and (1 - (percent / 100) ** rows) ** bands <= 1e-5
+
+
 def test_neighbourhoods_in_several_blocks(docs, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK_DOCS", 2)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs, 80).collect()}
