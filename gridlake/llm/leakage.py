@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.frames import text_volume
+from gridlake.llm.frames import stored, text_volume
 from gridlake.llm.words import LETTERS, U64, Words, lean, lists, mix, slices, split
 
 #: Bytes of benchmark text whose windows one pass over the documents looks for.
@@ -134,6 +134,13 @@ def _joined(before: pa.ListArray, now: pa.ListArray) -> pa.ListArray:
     return pa.array([sorted({*a, *b}) for a, b in zip(before.to_pylist(), now.to_pylist(), strict=True)], now.type)
 
 
+def _look_for(items: DataFrame, rows: DataFrame, window: int, into: str) -> DataFrame:
+    """One pass over the documents, for one part of the benchmark."""
+    mine = items.collect()
+    search = _search(_patterns([(r["item"], r["text"]) for r in mine], window), [r["item"] for r in mine], into)
+    return rows.mapInArrow(search, rows.schema)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, into: str = "leaks") -> DataFrame:
     """Find benchmark windows inside each document.
 
@@ -143,7 +150,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, into: st
     and items have no words and no hits; null item ids are left out of ``items``.
 
     Each pass over the documents holds the windows of a bounded part of the benchmark,
-    :data:`PASS_BYTES` of its text; a larger benchmark takes more passes in the same stage.
+    :data:`PASS_BYTES` of its text. A larger benchmark takes more passes, and each one's result is stored
+    before the next part is read, so no process ever holds two parts.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")
                              ).where("text is not null").distinct()
@@ -151,7 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, into: st
     kind = "struct<n_words:bigint,hits:array<int>,items:array<string>>"
     rows = docs.withColumn(into, F.from_json(F.lit('{"n_words":0,"hits":[],"items":[]}'), kind))
     for i in range(passes):
-        mine = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i).collect()
-        search = _search(_patterns([(r["item"], r["text"]) for r in mine], window), [r["item"] for r in mine], into)
-        rows = rows.mapInArrow(search, rows.schema)
+        if i:
+            rows = stored(rows)
+        rows = _look_for(items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i), rows, window, into)
     return rows

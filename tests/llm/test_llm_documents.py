@@ -146,6 +146,12 @@ def test_leaks(spark, odd, items, docs, medium, monkeypatch):
     check_leaks(odd.where("doc_id <> 8"), items, 3)
 
 
+def test_each_part_of_a_benchmark_is_a_stage_of_its_own(odd, items, monkeypatch):
+    monkeypatch.setattr(leakage, "PASS_BYTES", 12)
+    plan = leakage.find_leaks(odd, items, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_pieces_spell_every_text(spark, odd, docs):
     model = piece_model()
     strange = spark.createDataFrame([(1, " a▁b  c\n\n é𝄞漢 "), (2, "▁"), (3, "\x00\x7f​")], "doc_id long, text string")
