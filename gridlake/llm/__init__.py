@@ -8,6 +8,9 @@ Each module holds one operator on Spark DataFrames of documents or pages:
 * :mod:`urlrules` -- allow and block lists of hosts and paths
 * :mod:`quality` -- linear quality classifier on n-gram indicators
 * :mod:`neardup` -- groups of near-duplicate documents
+* :mod:`fingerprints` -- groups of documents whose similarity fingerprints differ in few bits
+* :mod:`alignment` -- how the tokens of two tokenizers line up
+* :mod:`negatives` -- hard negatives for training embeddings
 * :mod:`licenses` -- licence notices inside texts
 * :mod:`toxicity` -- toxic spans and document scores
 * :mod:`leakage` -- benchmark passages inside training documents

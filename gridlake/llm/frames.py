@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """The same rows, written as a new table beside the session's checkpoints and read back.
+
+    Later steps read only the columns that they need.
+    """
+    folder = f"{ensure_checkpoint_dir(frame.sparkSession)}/rows-{uuid.uuid4().hex[:12]}"
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def text_volume(docs: DataFrame, text: str = "text") -> int:
     """Bytes of text in a table."""
     return docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0

@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import fluency, leakage, licenses, maintext, neardup, pieces, quality, repeats, toxicity, urlrules
+from gridlake.llm import (alignment, fingerprints, fluency, leakage, licenses, maintext, neardup, negatives, pieces, quality,
+                          repeats, toxicity, urlrules)
 
 #: Hosts and paths to take or leave.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
@@ -98,3 +99,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return maintext.extract_main_text(read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose similarity fingerprints differ in few bits."""
+    return fingerprints.similar_fingerprints(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer line up in each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    files = alignment.load_tokenizers(os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"))
+    return alignment.align_tokens(read_table(spark, folder, "documents"), files)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred. One label in seven is moved on, as mislabelled rows would be."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", moved),
+                                    anchor=F.col("vec_id") % 100 == 0)
