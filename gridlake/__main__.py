@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m gridlake JOB ROOT [--start DATE] [--end DATE] [--enforce] [--out PATH] [--show N] [--local]
+    python -m gridlake JOB ROOT [--start DATE] [--end DATE] [--enforce] [--lake PATH] [--out PATH] [--show N] [--local]
     spark-submit -m gridlake ...   (or any launcher that runs this module)
 
-``ROOT`` is the folder with the input tables. Jobs that take a date range run for
+``ROOT`` is the folder with the input tables. ``--lake`` names a standing lakehouse: ``feed_to_gold`` brings it up to
+date, and every other job then reads its stored tables instead of ``ROOT``. Jobs that take a date range run for
 ``--start`` to ``--end``; with ``--enforce``, gates and gated runs end with an error if a check fails. The result is written as
 Parquet to ``--out`` or shown on the console. Without ``--local`` the
 session comes from the launcher's configuration (``getOrCreate``); with it,
@@ -18,6 +19,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from gridlake import jobs
+from gridlake.plans.standing import ensure_tables
+from gridlake.plans.store import Lakehouse
 from gridlake.session import local_session
 
 
@@ -35,13 +38,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--local", action="store_true", help="start a local session")
     parser.add_argument("--start", help="first date, as YYYY-MM-DD")
     parser.add_argument("--end", help="last date, as YYYY-MM-DD")
+    parser.add_argument("--lake", help="location of a standing lakehouse")
     parser.add_argument("--enforce", action="store_true", help="fail if a check fails")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
     given = {k: v for k in ("start", "end", "enforce") if (v := getattr(args, k))}
+    takes_lake = "lake" in inspect.signature(job).parameters
+    if takes_lake and not args.lake:
+        parser.error(f"{args.job} needs --lake")
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no --{min(unknown)}")
     spark = local_session() if args.local else SparkSession.builder.getOrCreate()
+    if takes_lake:
+        given["lake"] = args.lake
+    elif args.lake:
+        args.root = Lakehouse(spark, args.lake, standing=True)
+        ensure_tables(args.root)
     result = job(spark, args.root, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -1,9 +1,9 @@
 """Job entry points: ``job(spark, root, **params) -> DataFrame``.
 
 ``root`` is the folder holding the input tables (``readings.parquet``,
-``areas.parquet``, ...). Each job reads what it needs, runs the operators,
-writes any tables its step requires into a fresh lakehouse under the
-session's shared work folder, and returns its result as a lazy DataFrame.
+``areas.parquet``, ...), or a standing :class:`Lakehouse`. Jobs on a lakehouse start from what it
+stores: gold and analytics read its silver rows instead of cleansing raw readings again.
+Jobs whose step is to write rows store them under the session's shared work folder. Results are lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlake import schemas
 from gridlake.functions.calendar import DateLike
 from gridlake.operators import cleanse as cl
 from gridlake.operators import (
-    analytics, audit, capacity, gold, history, outliers, profiles, published, quality, scheduler, sketches,
+    analytics, audit, capacity, forecast, gold, history, outliers, profiles, published, quality, scheduler, sketches,
 )
-from gridlake.plans import backfill, daily_run, merge, serving
+from gridlake.plans import backfill, compaction, daily_run, merge, repair, serving, standing
 from gridlake.plans.store import Lakehouse
 from gridlake.session import work_folder
 from gridlake.sources import feed, synthetic
@@ -37,8 +38,26 @@ def _lake(spark: SparkSession, purpose: str) -> Lakehouse:
     return Lakehouse.fresh(spark, work_folder(spark, purpose))
 
 
-def _silver(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    return cl.cleanse(read_table(spark, root, "readings"), start, end)
+def _table(spark: SparkSession, root: str | Lakehouse, name: str) -> DataFrame:
+    """An input table of a folder, or the same rows as a lakehouse stores them."""
+    if not isinstance(root, Lakehouse):
+        return read_table(spark, root, name)
+    if name == "readings":
+        return root.read("raw", name).withColumnRenamed("record_id", "reading_id")
+    return root.read("gold", name, schema=schemas.INPUT_TABLES[name])
+
+
+def _stored(spark: SparkSession, purpose: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Store rows as date-partitioned files, for a job that runs once, and return them as stored."""
+    folder, columns = work_folder(spark, purpose), schema.fieldNames()
+    rows.select(*columns).hint("rebalance", "date").write.partitionBy("date").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select(*columns)
+
+
+def _silver(spark: SparkSession, root: str | Lakehouse, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    if isinstance(root, Lakehouse):
+        return root.read("silver", "readings", start, end, schemas.SILVER)
+    return cl.cleanse(_table(spark, root, "readings"), start, end)
 
 
 # ingest and cleanse -------------------------------------------------------------
@@ -49,10 +68,8 @@ def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     Logs how many records carried a timestamp that did not parse (their
     ``datetime`` and ``date`` are NULL).
     """
-    lake = _lake(spark, "raw-ingest")
-    parsed = feed.parse_feed(read_table(spark, root, "reading_feed"))
-    lake.append(parsed, "raw", "readings", schemas.RAW_INGESTED)
-    stored = lake.read("raw", "readings", schema=schemas.RAW_INGESTED)
+    parsed = feed.parse_feed(_table(spark, root, "reading_feed"))
+    stored = _stored(spark, "raw-ingest", parsed, schemas.RAW_INGESTED)
     unparsed = feed.unparsed_records(stored).first()[0]
     LOG.info("raw ingest: %d record(s) with an unparseable timestamp", unparsed)
     return stored
@@ -60,53 +77,42 @@ def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_ingest_unparsed(spark: SparkSession, root: str) -> DataFrame:
     """How many feed records carry a timestamp that does not parse."""
-    return feed.unparsed_records(feed.parse_feed(read_table(spark, root, "reading_feed")))
+    return feed.unparsed_records(feed.parse_feed(_table(spark, root, "reading_feed")))
 
 
 def silver_cleanse(spark: SparkSession, root: str, start: DateLike = None,
                    end: DateLike = None) -> DataFrame:
     """Cleanse raw readings into the silver table and return its rows."""
-    lake = _lake(spark, "silver")
-    lake.append(_silver(spark, root, start, end), "silver", "readings", schemas.SILVER)
-    return lake.read("silver", "readings", schema=schemas.SILVER)
+    return _stored(spark, "silver", _silver(spark, root, start, end), schemas.SILVER)
 
 
 def cleanse_quarantine(spark: SparkSession, root: str, start: DateLike = None,
                        end: DateLike = None) -> DataFrame:
     """Every raw row the cleanse drops, written next to silver, with its reason."""
-    lake = _lake(spark, "quarantine")
-    rows = cl.quarantine(read_table(spark, root, "readings"), start, end)
-    lake.append(rows, "silver", "quarantine", schemas.QUARANTINE)
-    return lake.read("silver", "quarantine", schema=schemas.QUARANTINE)
+    return _stored(spark, "quarantine", cl.quarantine(_table(spark, root, "readings"), start, end), schemas.QUARANTINE)
 
 
 # gold ------------------------------------------------------------------------
 
-def _publish(spark: SparkSession, table: str, rows: DataFrame, schema) -> DataFrame:
-    lake = _lake(spark, table)
-    lake.append(rows, "gold", table, schema)
-    return lake.read("gold", table, schema=schema)
-
-
 def daily_production(spark: SparkSession, root: str, start: DateLike = None,
                      end: DateLike = None) -> DataFrame:
     """Gold daily production per area, written to the gold layer."""
     rows = gold.daily_production(_silver(spark, root, start, end))
-    return _publish(spark, "production_daily", rows, schemas.PRODUCTION_DAILY)
+    return _stored(spark, "production_daily", rows, schemas.PRODUCTION_DAILY)
 
 
 def energy_mix(spark: SparkSession, root: str, start: DateLike = None,
                end: DateLike = None) -> DataFrame:
     """Gold energy mix per area, day and source, written to the gold layer."""
     rows = gold.energy_mix(_silver(spark, root, start, end))
-    return _publish(spark, "mix_daily", rows, schemas.MIX_DAILY)
+    return _stored(spark, "mix_daily", rows, schemas.MIX_DAILY)
 
 
 def forecast_accuracy(spark: SparkSession, root: str, start: DateLike = None,
                       end: DateLike = None) -> DataFrame:
     """Gold forecast accuracy per area and day, written to the gold layer."""
     rows = gold.forecast_accuracy(_silver(spark, root, start, end))
-    return _publish(spark, "accuracy_daily", rows, schemas.ACCURACY_DAILY)
+    return _stored(spark, "accuracy_daily", rows, schemas.ACCURACY_DAILY)
 
 
 def forecast_accuracy_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -123,13 +129,13 @@ def _gate(report: DataFrame, enforce: bool) -> DataFrame:
 def raw_gate(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
              enforce: bool = False) -> DataFrame:
     """Every run date has raw readings; optionally fail naming each bad date."""
-    return _gate(quality.raw_gate(read_table(spark, root, "readings"), start, end), enforce)
+    return _gate(quality.raw_gate(_table(spark, root, "readings"), start, end), enforce)
 
 
 def silver_gate(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
                 enforce: bool = False) -> DataFrame:
     """Every run date keeps silver rows; calendar bounds come from raw."""
-    raw = read_table(spark, root, "readings")
+    raw = _table(spark, root, "readings")
     report = quality.silver_gate(cl.cleanse(raw, start, end), start, end, bounds=raw)
     return _gate(report, enforce)
 
@@ -137,7 +143,7 @@ def silver_gate(spark: SparkSession, root: str, start: DateLike = None, end: Dat
 def production_gate(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
                     expected_areas: int = 6, enforce: bool = False) -> DataFrame:
     """Published daily production: non-empty, expected number of areas."""
-    report = quality.production_gate(read_table(spark, root, "production_daily"),
+    report = quality.production_gate(_table(spark, root, "production_daily"),
                                      start, end, expected_areas)
     return _gate(report, enforce)
 
@@ -146,7 +152,7 @@ def energy_mix_gate(spark: SparkSession, root: str, start: DateLike = None, end:
                     expected_rows: int = 42, min_share_sum: float = 0.99,
                     enforce: bool = False) -> DataFrame:
     """Published energy mix: non-empty, expected rows, shares add up."""
-    report = quality.energy_mix_gate(read_table(spark, root, "mix_daily"), start, end,
+    report = quality.energy_mix_gate(_table(spark, root, "mix_daily"), start, end,
                                      expected_rows, min_share_sum)
     return _gate(report, enforce)
 
@@ -155,7 +161,7 @@ def forecast_accuracy_gate(spark: SparkSession, root: str, start: DateLike = Non
                            end: DateLike = None, expected_areas: int = 6,
                            enforce: bool = False) -> DataFrame:
     """Published forecast accuracy: non-empty, expected number of areas."""
-    report = quality.forecast_accuracy_gate(read_table(spark, root, "accuracy_daily"),
+    report = quality.forecast_accuracy_gate(_table(spark, root, "accuracy_daily"),
                                             start, end, expected_areas)
     return _gate(report, enforce)
 
@@ -164,79 +170,79 @@ def forecast_accuracy_gate(spark: SparkSession, root: str, start: DateLike = Non
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw natural keys that occur more than once."""
-    return audit.duplicate_key_report(read_table(spark, root, "readings"))
+    return audit.duplicate_key_report(_table(spark, root, "readings"))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per reading date, rows loaded two or more days late."""
-    return audit.late_arrival_report(read_table(spark, root, "readings"))
+    return audit.late_arrival_report(_table(spark, root, "readings"))
 
 
 def missing_hours_report(spark: SparkSession, root: str, start: DateLike = None,
                          end: DateLike = None) -> DataFrame:
     """Expected hours, areas and sources with no cleansed reading."""
-    return audit.missing_hours_report(read_table(spark, root, "readings"),
-                                      read_table(spark, root, "areas"), start, end)
+    return audit.missing_hours_report(_table(spark, root, "readings"),
+                                      _table(spark, root, "areas"), start, end)
 
 
 def expected_source_coverage(spark: SparkSession, root: str, start: DateLike = None,
                              end: DateLike = None) -> DataFrame:
     """Per area and day, which expected sources reported."""
-    return audit.expected_source_coverage(read_table(spark, root, "readings"),
-                                          read_table(spark, root, "areas"), start, end)
+    return audit.expected_source_coverage(_table(spark, root, "readings"),
+                                          _table(spark, root, "areas"), start, end)
 
 
 def raw_silver_reconciliation(spark: SparkSession, root: str, start: DateLike = None,
                               end: DateLike = None) -> DataFrame:
     """Per day, raw rows against distinct keys against silver rows."""
-    return audit.raw_silver_reconciliation(read_table(spark, root, "readings"), start, end)
+    return audit.raw_silver_reconciliation(_table(spark, root, "readings"), start, end)
 
 
 def code_variant_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw codes and sources that differ from a known value by case or spaces."""
-    return audit.code_variant_report(read_table(spark, root, "readings"),
-                                     read_table(spark, root, "areas"))
+    return audit.code_variant_report(_table(spark, root, "readings"),
+                                     _table(spark, root, "areas"))
 
 
 def feed_batch_audit(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures per landing-feed delivery batch."""
-    return audit.feed_batch_audit(read_table(spark, root, "reading_feed"),
-                                  read_table(spark, root, "areas"))
+    return audit.feed_batch_audit(_table(spark, root, "reading_feed"),
+                                  _table(spark, root, "areas"))
 
 
 def date_partition_keys(spark: SparkSession, root: str) -> DataFrame:
     """Folder-style year, month and day keys of each run date."""
-    return audit.date_partition_keys(read_table(spark, root, "readings"))
+    return audit.date_partition_keys(_table(spark, root, "readings"))
 
 
 # published tables ------------------------------------------------------------------
 
 def worst_forecast_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top-k area-days by published MAPE."""
-    return published.worst_forecast_days(read_table(spark, root, "accuracy_daily"), k)
+    return published.worst_forecast_days(_table(spark, root, "accuracy_daily"), k)
 
 
 def rolling_mape_7d(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day rolling mean of published daily MAPE per area."""
-    return published.rolling_mape_7d(read_table(spark, root, "accuracy_daily"))
+    return published.rolling_mape_7d(_table(spark, root, "accuracy_daily"))
 
 
 def bias_sign_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of days with positive published bias per area."""
-    return published.bias_sign_streaks(read_table(spark, root, "accuracy_daily"))
+    return published.bias_sign_streaks(_table(spark, root, "accuracy_daily"))
 
 
 def gold_total_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Whether the three published gold tables agree on daily totals."""
-    return published.gold_total_consistency(read_table(spark, root, "production_daily"),
-                                            read_table(spark, root, "accuracy_daily"),
-                                            read_table(spark, root, "mix_daily"))
+    return published.gold_total_consistency(_table(spark, root, "production_daily"),
+                                            _table(spark, root, "accuracy_daily"),
+                                            _table(spark, root, "mix_daily"))
 
 
 def stale_gold_days(spark: SparkSession, root: str) -> DataFrame:
     """Area-days whose published production no longer matches the raw readings."""
     computed = gold.daily_production(_silver(spark, root))
-    return published.stale_gold_days(computed, read_table(spark, root, "production_daily"))
+    return published.stale_gold_days(computed, _table(spark, root, "production_daily"))
 
 
 # analytics over silver ---------------------------------------------------------------
@@ -284,7 +290,7 @@ def production_rollup(spark: SparkSession, root: str, start: DateLike = None,
 
 def local_day_production(spark: SparkSession, root: str) -> DataFrame:
     """Daily production per area by the area's local calendar day."""
-    return analytics.local_day_production(_silver(spark, root), read_table(spark, root, "areas"))
+    return analytics.local_day_production(_silver(spark, root), _table(spark, root, "areas"))
 
 
 def renewable_share_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -344,13 +350,13 @@ def source_switch_events(spark: SparkSession, root: str) -> DataFrame:
 
 def capacity_factor_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily production of each source over its installed capacity."""
-    raw = read_table(spark, root, "readings")
-    return capacity.capacity_factor_daily(raw, read_table(spark, root, "installed_capacity"))
+    raw = _table(spark, root, "readings")
+    return capacity.capacity_factor_daily(raw, _table(spark, root, "installed_capacity"))
 
 
 def reading_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each reading with the period in which it was the newest."""
-    return history.reading_history(read_table(spark, root, "readings"))
+    return history.reading_history(_table(spark, root, "readings"))
 
 
 # sketches, outliers and models ------------------------------------------------------
@@ -362,12 +368,12 @@ def approx_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per date, raw rows and an estimate of distinct natural keys."""
-    return sketches.approx_distinct_keys(read_table(spark, root, "readings"))
+    return sketches.approx_distinct_keys(_table(spark, root, "readings"))
 
 
 def approx_heavy_keys(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
     """Natural keys holding at least ``phi`` of all raw rows."""
-    return sketches.approx_heavy_keys(read_table(spark, root, "readings"), phi)
+    return sketches.approx_heavy_keys(_table(spark, root, "readings"), phi)
 
 
 def sigma_clip_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
@@ -389,17 +395,17 @@ def forecast_correction_model(spark: SparkSession, root: str) -> DataFrame:
 
 def date_completion_status(spark: SparkSession, root: str) -> DataFrame:
     """Per run date of the scheduler log: succeeded tasks, failed and running tries."""
-    return scheduler.date_completion_status(read_table(spark, root, "task_runs"))
+    return scheduler.date_completion_status(_table(spark, root, "task_runs"))
 
 
 def task_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per scheduler task: tries, failures and durations of finished tries."""
-    return scheduler.task_duration_stats(read_table(spark, root, "task_runs"))
+    return scheduler.task_duration_stats(_table(spark, root, "task_runs"))
 
 
 def restart_plan(spark: SparkSession, root: str) -> DataFrame:
     """Tasks of each run date that must run again, with their next try number."""
-    return scheduler.restart_plan(read_table(spark, root, "task_runs"))
+    return scheduler.restart_plan(_table(spark, root, "task_runs"))
 
 
 # runs that write the lakehouse --------------------------------------------------------
@@ -407,15 +413,15 @@ def restart_plan(spark: SparkSession, root: str) -> DataFrame:
 def gated_daily_run(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
                     enforce: bool = False) -> DataFrame:
     """Raw gate, silver, silver gate, gold tables and gold gates per date."""
-    return daily_run.run_days(_lake(spark, "daily-run"), read_table(spark, root, "readings"),
+    return daily_run.run_days(_lake(spark, "daily-run"), _table(spark, root, "readings"),
                               start, end, enforce=enforce)
 
 
 def catchup_backfill(spark: SparkSession, root: str, start: DateLike = None,
                      end: DateLike = None) -> DataFrame:
     """Run the gated chain for every date the scheduler log shows unfinished."""
-    return backfill.catch_up(_lake(spark, "backfill"), read_table(spark, root, "readings"),
-                             read_table(spark, root, "task_runs"), start, end)
+    return backfill.catch_up(_lake(spark, "backfill"), _table(spark, root, "readings"),
+                             _table(spark, root, "task_runs"), start, end)
 
 
 def late_revision_merge(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
@@ -424,7 +430,7 @@ def late_revision_merge(spark: SparkSession, root: str, cutoff=None) -> DataFram
     Without a cutoff, the midpoint of the load history is used; the result
     does not depend on it.
     """
-    raw = read_table(spark, root, "readings")
+    raw = _table(spark, root, "readings")
     if cutoff is None:
         lo, hi = raw.agg(F.min("ingested_at"), F.max("ingested_at")).first()
         cutoff = lo + (hi - lo) / 2 if lo is not None else _dt.datetime(1970, 1, 1)
@@ -436,13 +442,47 @@ def gold_sql_views(spark: SparkSession, root: str, query: str | None = None,
     """Register silver and the published gold tables as views and answer SQL."""
     serving.register({
         "silver": _silver(spark, root),
-        "production_daily": read_table(spark, root, "production_daily"),
-        "mix_daily": read_table(spark, root, "mix_daily"),
-        "accuracy_daily": read_table(spark, root, "accuracy_daily"),
+        "production_daily": _table(spark, root, "production_daily"),
+        "mix_daily": _table(spark, root, "mix_daily"),
+        "accuracy_daily": _table(spark, root, "accuracy_daily"),
     })
     return serving.answer(spark, query or serving.DASHBOARD_SUMMARY, args)
 
 
+# a standing lakehouse ------------------------------------------------------------------
+
+def feed_to_gold(spark: SparkSession, root: str, lake: str, start: DateLike = None, end: DateLike = None,
+                 enforce: bool = False) -> DataFrame:
+    """Bring the lakehouse at ``lake`` up to date with the landing feed in ``root``.
+
+    Records that it holds already are left out. Returns its gold figures per date and area.
+    """
+    home = Lakehouse(spark, lake, standing=True)
+    standing.take_delivery(home, _table(spark, root, "reading_feed"), start, end, enforce=enforce)
+    return standing.area_days(home)
+
+
+def gold_repair(spark: SparkSession, root: Lakehouse) -> DataFrame:
+    """Repair the gold tables of a standing lakehouse from its silver rows."""
+    return repair.repair_gold(root, _silver(spark, root))
+
+
+def raw_file_compaction(spark: SparkSession, root: Lakehouse) -> DataFrame:
+    """Merge the small files of a standing lakehouse's raw table."""
+    return compaction.compact(root)
+
+
+def day_ahead_forecast(spark: SparkSession, root: str, day: DateLike = None) -> DataFrame:
+    """Forecast one day (default: the latest) from the days before it; logs its error beside that of repeating the day before."""
+    day = day or _table(spark, root, "readings").agg(F.max("date")).first()[0]
+    if day is None:
+        return forecast.no_forecast(spark)
+    silver = _silver(spark, root)
+    rows = forecast.day_ahead_forecast(silver, day)
+    LOG.info("day-ahead forecast of %s: %s", day, forecast.forecast_errors(silver, rows).first().asDict())
+    return rows
+
+
 # streaming ---------------------------------------------------------------------------
 
 def _stream_source(root: str, name: str) -> str:
@@ -494,17 +534,17 @@ def synthetic_readings(spark: SparkSession, root: str, start: DateLike = None,
     the areas and the days the pipeline covers.
     """
     if start is None or end is None:
-        lo, hi = read_table(spark, root, "task_runs").agg(
+        lo, hi = _table(spark, root, "task_runs").agg(
             F.min("logical_date"), F.max("logical_date")).first()
         start, end = start or lo, end or hi
-    return synthetic.synthetic_readings(read_table(spark, root, "areas"), start, end, seed)
+    return synthetic.synthetic_readings(_table(spark, root, "areas"), start, end, seed)
 
 
 # single steps of the cleanse and the catalog -------------------------------------------
 
 def day_scan(spark: SparkSession, root: str, day: DateLike = None) -> DataFrame:
     """Raw readings of one run date (default: the latest), read by date filter."""
-    raw = read_table(spark, root, "readings")
+    raw = _table(spark, root, "readings")
     if day is None:
         day = raw.agg(F.max("date")).first()[0]
     return cl.in_range(raw, day, day)
@@ -512,13 +552,13 @@ def day_scan(spark: SparkSession, root: str, day: DateLike = None) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     """One row per natural key: the values of its lowest reading_id, valid or not."""
-    return cl.survivors(cl.in_range(read_table(spark, root, "readings"))).select(
+    return cl.survivors(cl.in_range(_table(spark, root, "readings"))).select(
         "reading_id", *schemas.SILVER.fieldNames())
 
 
 def positive_readings(spark: SparkSession, root: str) -> DataFrame:
     """Raw readings whose actual and forecast are both above zero."""
-    return cl.keep_positive(read_table(spark, root, "readings"))
+    return cl.keep_positive(_table(spark, root, "readings"))
 
 
 def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
@@ -531,7 +571,7 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = _lake(spark, "lifecycle")
     lake.ensure("ops", "loads", schemas.LOAD_REGISTRY, partition_by=None)
-    read_table(spark, root, "readings").createOrReplaceTempView("lifecycle_readings")
+    _table(spark, root, "readings").createOrReplaceTempView("lifecycle_readings")
     spark.sql(f"INSERT INTO {lake.name('ops', 'loads')} "
               "SELECT load_id, CAST(count(*) AS STRING) FROM lifecycle_readings GROUP BY load_id")
     inserted = spark.table(lake.name("ops", "loads")).count()

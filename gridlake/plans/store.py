@@ -12,6 +12,11 @@ Writes:
   the requested days with the new rows, so a day that now has no rows
   ends up empty and every other day is left exactly as stored.
 
+Rows without a date form a partition of their own; among days it goes by ``None``.
+
+A *standing* lakehouse outlives the session's catalog: its tables are external, so a later
+session that opens the same location finds what is stored there.
+
 Plain Parquet has no atomic multi-partition commit, so a single writer per
 table is assumed; a failed replace is repaired by running it again.
 """
@@ -20,8 +25,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,10 +37,32 @@ _OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
 LAYERS = ("raw", "silver", "gold", "ops")
 
 
+Day = _dt.date | None
+
+
+def on_days(days: Iterable[Day], column: str = "date") -> Column:
+    """Rows of the given days, as a partition filter; ``None`` stands for rows without a date."""
+    days = set(days)
+    dated = F.col(column).isin(sorted(days - {None}))
+    return F.col(column).isNull() | dated if None in days else dated
+
+
+def _spec(day: Day) -> str:
+    return f"PARTITION (date = {'null' if day is None else f'DATE{day.isoformat()!r}'})"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def dealt(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows in as many partitions per day as it shall have files."""
+    parts = F.broadcast(files.select(F.col("date").alias("of"), F.col("files").cast("int").alias("parts")))  # a row per day
+    return (rows.join(parts, F.col("date").eqNullSafe(F.col("of")), "left")
+            .withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.coalesce("parts", F.lit(1))))
+            .repartition("date", "part").select(*rows.columns))
+
+
 class Lakehouse:
     """Raw, silver, gold and ops namespaces rooted at ``location``.
 
@@ -42,10 +70,11 @@ class Lakehouse:
     named ``<prefix><layer>``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, location: str, prefix: str = "", standing: bool = False):
         self.spark = spark
         self.location = location.rstrip("/")
         self.prefix = prefix
+        self.standing = standing
 
     @classmethod
     def fresh(cls, spark: SparkSession, location: str) -> Lakehouse:
@@ -67,10 +96,20 @@ class Lakehouse:
                partition_by: str | None = "date") -> str:
         """Create the layer's namespace and the table if absent."""
         ns = self.namespace(layer)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{self.location}/{layer}'")
+        # Dropping a namespace removes its folder, so that of a standing lakehouse holds no tables.
+        home = f"{self.location}/names/{layer}" if self.standing else f"{self.location}/{layer}"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{home}'")
         name = self.name(layer, table)
         part = f" PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}")
+        if not self.standing:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}")
+        elif not self.exists(layer, table):
+            folder = f"{self.location}/{layer}/{table}"
+            nothing = self.spark.createDataFrame([], schema).write.mode("append")  # leaves a folder to search
+            (nothing.partitionBy(partition_by) if partition_by else nothing).parquet(folder)
+            self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{part} LOCATION '{folder}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return name
 
     def columns(self, layer: str, table: str) -> list[str]:
@@ -107,21 +146,31 @@ class Lakehouse:
          .write.mode("append").format("parquet").partitionBy("date").saveAsTable(name))
         return name
 
-    def clear_days(self, layer: str, table: str, days: list[_dt.date]) -> None:
-        """Remove the partitions of ``days``, in one catalog call."""
-        if not days:
-            return
-        specs = ", ".join(f"PARTITION (date = DATE'{d.isoformat()}')" for d in sorted(set(days)))
-        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} DROP IF EXISTS {specs}")
+    def clear_days(self, layer: str, table: str, days: Iterable[Day]) -> None:
+        """Remove the partitions of ``days``."""
+        days = set(days)
+        if self.standing and days:  # dropping an external partition leaves its files, so those that exist are emptied
+            days &= set(self.days(layer, table))
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})"
+                                for f in self.spark.table(self.name(layer, table)).schema if f.name != "date")
+            for day in days:
+                self.spark.sql(f"INSERT OVERWRITE {self.name(layer, table)} {_spec(day)} SELECT {nothing} WHERE false")
+        if days:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} DROP IF EXISTS "
+                           + ", ".join(map(_spec, sorted(days, key=str))))
+
+    def days(self, layer: str, table: str) -> list[Day]:
+        """The days that have a partition."""
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
+        names = [r[0].removeprefix("date=") for r in parts]
+        return [_dt.date.fromisoformat(n) if n[:1].isdigit() else None for n in names]
 
     def clear_before(self, layer: str, table: str, day: _dt.date) -> None:
         """Remove the partitions of all days before ``day``."""
-        parts = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
-        days = [r[0].removeprefix("date=") for r in parts]
-        self.clear_days(layer, table, [d for x in days if x[:1].isdigit() and (d := _dt.date.fromisoformat(x)) < day])
+        self.clear_days(layer, table, [d for d in self.days(layer, table) if d is not None and d < day])
 
-    def replace_days(self, df: DataFrame, layer: str, table: str, days: list[_dt.date],
-                     schema: T.StructType | None = None) -> str:
+    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable[Day],
+                     schema: T.StructType | None = None, files: DataFrame | None = None) -> str:
         """Replace exactly ``days`` by the rows of those days.
 
         The new partitions take the place of the old ones once all are written, so a
@@ -129,15 +178,17 @@ class Lakehouse:
 
         Rows of ``df`` outside ``days`` are ignored; a listed day without rows
         ends up empty; days not listed are never touched. Running it again
-        with the same input gives the same table.
+        with the same input gives the same table. ``files`` has the columns ``date`` and ``files`` and
+        says how many files a day gets; without it adaptive execution decides.
         """
         name = self.ensure(layer, table, schema or df.schema)
-        days = sorted({as_date(d) for d in days})
+        days = {as_date(d) for d in days}
         if not days:
             return name
         written = Observation()
-        rows = (df.select(*self.columns(layer, table)).where(F.col("date").isin(days)).hint("rebalance", "date")
-                .observe(written, F.collect_set("date").alias("days")))
+        rows = df.select(*self.columns(layer, table)).where(on_days(days))
+        rows = rows.hint("rebalance", "date") if files is None else dealt(rows, files)
+        rows = rows.observe(written, F.collect_set("date").alias("days"), F.count_if(F.col("date").isNull()).alias("undated"))
         conf = df.sparkSession.conf
         mode = conf.get(_OVERWRITE)
         conf.set(_OVERWRITE, "dynamic")
@@ -145,7 +196,8 @@ class Lakehouse:
             rows.write.mode("overwrite").insertInto(name)
         finally:
             conf.set(_OVERWRITE, mode)
-        self.clear_days(layer, table, [d for d in days if d not in set(written.get["days"])])
+        found = written.get
+        self.clear_days(layer, table, days - set(found["days"]) - ({None} if found["undated"] else set()))
         return name
 
     def replace_range(self, df: DataFrame, layer: str, table: str, start: DateLike,

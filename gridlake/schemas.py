@@ -113,6 +113,12 @@ RUN_REPORT = _struct(
     ("date", DT), ("table_name", S), ("rows", L), ("passed", B), ("blocked", B),
 )
 
+# How many raw rows a date had when its silver and gold were last built.
+BUILT_DAYS = _struct(("date", DT), ("raw_rows", L))
+
+# Compacted days: a hash of the file names they were left with, or the folder that a running compaction fills them from.
+COMPACTION = _struct(("date", DT), ("names", S), ("folder", S))
+
 # Register of raw loads: one row per load with its row count as text.
 LOAD_REGISTRY = _struct(("id", L), ("data", S))
 

@@ -28,14 +28,17 @@ def statement(name: str) -> str:
     else:
         raise KeyError(name)
 
-    def inline(match: re.Match) -> str:
-        part = "silver_rows" if match.group(1) == "silver" else match.group(1)
-        return f"({statement(part)})"
+    return inlined(text)
+
+
+def inlined(text: str) -> str:
+    """SQL text without its comments and with its ``@part@`` references replaced by statements."""
+    def part(match: re.Match) -> str:
+        return f"({statement('silver_rows' if match.group(1) == 'silver' else match.group(1))})"
 
     # Full-line comments document the files; the statement itself goes without them.
     text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
-    text = re.sub(r"@(\w+)@", inline, text)
-    return text.strip().rstrip(";")
+    return re.sub(r"@(\w+)@", part, text).strip().rstrip(";")
 
 
 def available() -> list[str]:
