@@ -74,7 +74,7 @@ def test_command_line_keeps_a_lakehouse(spark, small, tmp_path):
 
 
 def test_a_stopped_compaction_loses_no_row(spark, lake, monkeypatch):
-    rows = [(i, 1.0, None, dt.datetime(2026, 1, 1 + i % 2), 1.0, "Wind", None if i % 3 == 0 else dt.date(2026, 1, 1 + i % 2))
+    rows = [(i, 1.0, None, dt.datetime(2026, 1, 1 + i % 2), 1.0, "Wind", None if i % 4 == 0 else dt.date(2026, 1, 1 + i % 2))
             for i in range(12)]
     frame = spark.createDataFrame(rows, schemas.RAW_INGESTED)
     for k in range(3):
