@@ -18,6 +18,8 @@ def capacity_factor_daily(raw: DataFrame, notices: DataFrame) -> DataFrame:
     source with capacity but no readings has 0 production. The factor is NULL without capacity.
     """
     lo, hi = raw.agg(F.min("date"), F.max("date")).first()
+    if lo is None:  # no days to report on
+        notices = notices.limit(0)
     series = Window.partitionBy("country_code", "production_type").orderBy("valid_from")
     last = F.coalesce(F.date_sub(F.lead("valid_from").over(series), 1), F.lit(hi))
     periods = (notices.groupBy("country_code", "production_type", "valid_from")

@@ -165,10 +165,6 @@ class Lakehouse:
         names = [r[0].removeprefix("date=") for r in parts]
         return [_dt.date.fromisoformat(n) if n[:1].isdigit() else None for n in names]
 
-    def clear_before(self, layer: str, table: str, day: _dt.date) -> None:
-        """Remove the partitions of all days before ``day``."""
-        self.clear_days(layer, table, [d for d in self.days(layer, table) if d is not None and d < day])
-
     def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable[Day],
                      schema: T.StructType | None = None, files: DataFrame | None = None) -> str:
         """Replace exactly ``days`` by the rows of those days.

@@ -1,8 +1,8 @@
 """Event-time hourly production totals per area from the raw stream.
 
 A reading counts when its actual load is positive and it arrived at most ``lateness``
-after the end of its hour; rows that share a ``reading_id`` count once. Totals of an hour are
-final once the stream has moved past that bound (see :mod:`gridlake.streaming.refresh`).
+after the end of its hour; rows that share a ``reading_id`` count once.
+:mod:`gridlake.streaming.refresh` keeps the totals current.
 """
 
 from __future__ import annotations
@@ -49,6 +49,6 @@ def start_hourly_totals(raw_stream: DataFrame, lake: Lakehouse, checkpoint: str,
                         lateness: _dt.timedelta = DEFAULT_LATENESS, available_now: bool = True,
                         interval: str = "1 minute") -> StreamingQuery:
     """Keep the lakehouse's table of hourly totals current."""
-    refresh = DayRefresh(lake, "counted_readings", partial(counted, lateness=lateness),
-                         [Target(hourly_totals, "gold", "hourly_totals", _STORED)], lateness)
+    refresh = DayRefresh(lake, "counted_readings", partial(counted, lateness=lateness), ("reading_id",),
+                         [Target(hourly_totals, "gold", "hourly_totals", _STORED)])
     return start_refresh(raw_stream, refresh, checkpoint, available_now, interval)

@@ -1,17 +1,11 @@
 """Keep day-partitioned tables current from a stream of readings.
 
-Each micro-batch appends its accepted rows to a staging table and rebuilds, from
-the staged rows, the days it touched. A table therefore always equals the batch
-result over all rows accepted so far, however the input is cut into batches.
+A table of accepted readings keeps one row per key: the one with the lowest ``reading_id``. Each
+micro-batch merges its rows into the days it touches there and builds those days of the other tables from it. A table
+therefore always equals the batch result over all rows accepted so far, in whatever order and however late files come.
 
 Rows are accepted by their arrival (``ingested_at``) against their own hour, never
-against other rows, so a reading dated ahead closes nothing. Once the stream has moved
-on by the lateness bound, a day can receive no more rows: its figures are final.
-Staged days are kept for twice that bound, in case deliveries are slightly out of order,
-and then dropped, so the staging table stays small.
-
-A batch that runs again after a stop stages its rows twice. That changes nothing,
-as rows with the same ``reading_id`` count once, and rebuilding days is idempotent.
+against other rows, so a reading dated ahead closes nothing. A batch that runs again after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlake import schemas
 from gridlake.functions.timeutc import utc_date
-from gridlake.plans.store import Lakehouse
+from gridlake.plans.store import Lakehouse, on_days
 
 DEFAULT_LATENESS = _dt.timedelta(days=3)
 
@@ -44,30 +38,30 @@ class Target:
 
 @dataclass
 class DayRefresh:
-    """``foreachBatch`` handler: stage accepted rows, then rebuild the touched days of each target."""
+    """``foreachBatch`` handler: merge accepted rows by ``key``, then rebuild the touched days of each target."""
 
     lake: Lakehouse
-    staging: str
+    accepted: str
     accept: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
     targets: list[Target]
-    lateness: _dt.timedelta = DEFAULT_LATENESS
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Batches run in a session of their own, which must both write and read.
-        lake = Lakehouse(batch.sparkSession, self.lake.location, self.lake.prefix)
-        rows = self.accept(batch).withColumn("date", utc_date(F.col("datetime")))
-        seen = rows.agg(F.collect_set("date").alias("days"), F.max(F.struct(
-            "ingested_at", utc_date(F.col("ingested_at")).alias("day"))).alias("latest")).first()
-        if not seen["days"]:
+        lake = Lakehouse(batch.sparkSession, self.lake.location, self.lake.prefix, self.lake.standing)
+        rows = self.accept(batch).withColumn("date", utc_date(F.col("datetime"))).select(*schemas.READINGS.fieldNames())
+        days = rows.agg(F.collect_set("date")).first()[0]
+        if not days:
             return
-        days = sorted(seen["days"])
-        lake.append(rows, "ops", self.staging, schemas.READINGS)
-        source = lake.read("ops", self.staging, schema=schemas.READINGS)
+        lake.ensure("ops", self.accepted, schemas.READINGS)
+        known = lake.read("ops", self.accepted, schema=schemas.READINGS).where(on_days(days))
+        merged = known.unionByName(rows).groupBy("date", *self.key).agg(
+            F.min_by(F.struct(*rows.columns), "reading_id").alias("row")).select("row.*")
+        lake.replace_days(merged, "ops", self.accepted, days)
+        source = lake.read("ops", self.accepted, schema=schemas.READINGS)
         for target in self.targets:
-            touched = source.where(F.col("date").isin(days))
-            lake.replace_days(target.build(touched), target.layer, target.table, days, target.schema)
+            lake.replace_days(target.build(source.where(on_days(days))), target.layer, target.table, days, target.schema)
             source = lake.read(target.layer, target.table, schema=target.schema)
-        lake.clear_before("ops", self.staging, seen["latest"]["day"] - 2 * self.lateness - _dt.timedelta(days=1))
 
 
 def start_refresh(stream: DataFrame, refresh: DayRefresh, checkpoint: str, available_now: bool = True,

@@ -34,5 +34,5 @@ def start_silver(raw_stream: DataFrame, lake: Lakehouse, checkpoint: str, latene
     targets = [Target(cleanse, "silver", "readings", schemas.SILVER)]
     if with_accuracy:
         targets.append(Target(forecast_accuracy, "gold", "accuracy_daily", schemas.ACCURACY_DAILY))
-    refresh = DayRefresh(lake, "accepted_readings", partial(accepted, lateness=lateness), targets, lateness)
+    refresh = DayRefresh(lake, "accepted_readings", partial(accepted, lateness=lateness), schemas.NATURAL_KEY, targets)
     return start_refresh(raw_stream, refresh, checkpoint, available_now, interval)

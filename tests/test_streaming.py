@@ -139,6 +139,20 @@ def test_hourly_totals_equal_the_batch_result(spark, raw_rows):
     _close(_rows(got), _rows(hourly.hourly_totals(hourly.counted(raw_rows)).drop("date")))
 
 
+def test_files_may_come_weeks_late(spark, raw_rows):
+    source, files = _staged(spark, raw_rows, "ingested_at", "reading_id")
+    lake = Lakehouse.fresh(spark, tempfile.mkdtemp(prefix="late-"))
+    _release([files[i] for i in (4, 0, 5, 2, 1, 3)], source, 6)
+    stream = ingest.readings_stream(spark, source, max_files_per_trigger=1)
+    silver.start_silver(stream, lake, f"{lake.location}/c", with_accuracy=True).awaitTermination()
+    hourly.start_hourly_totals(stream, lake, f"{lake.location}/h").awaitTermination()
+    want = cleanse(silver.accepted(raw_rows))
+    assert _rows(lake.read("silver", "readings", schema=schemas.SILVER)) == _rows(want)
+    _close(_rows(lake.read("gold", "accuracy_daily", schema=schemas.ACCURACY_DAILY)), _rows(forecast_accuracy(want)))
+    _close(_rows(lake.read("gold", "hourly_totals", schema=hourly.HOURLY_TOTALS)),
+           _rows(hourly.hourly_totals(hourly.counted(raw_rows)).drop("date")))
+
+
 def test_jobs_stream_folders_and_uris(spark, medium):
     """A table that is a folder, under a root with a scheme, is read whole."""
     root = f"file://{tempfile.mkdtemp(prefix='root-')}"
