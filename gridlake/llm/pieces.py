@@ -24,7 +24,8 @@ _SPACE, _REAL_MARK = 0x2581, 0x110000  # how pieces write a space; that characte
 _BASE = U64(0xD1342543DE82EF95)
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct words that a task remembers before it starts anew.
-_REMEMBERED = 200_000
+_REMEMBERED = 100_000
+_FLAT = 100  # the most frequent pieces differ less than their ranks
 
 
 @dataclass
@@ -62,6 +63,20 @@ def _code(chars: np.ndarray) -> np.ndarray:
     return mix(h)
 
 
+def log_chances(scores: list[float]) -> list[float]:
+    """Scores that can be added up.
+
+    Unigram models hold log probabilities. BPE models hold the order of merges instead, as 0, -1, -2 and so on, with a
+    far lower number for pieces that merge last. Pieces merged early are frequent, so their chance follows from
+    the rank by Zipf's law.
+    """
+    ranks = np.minimum(-np.array(scores), len(scores))
+    if np.mean(ranks == np.arange(len(ranks))) < 0.9:
+        return scores
+    chance = 1 / (ranks + _FLAT)
+    return np.log(chance / chance.sum()).tolist()
+
+
 def load_pieces(model_file: str) -> Pieces:
     """Read the vocabulary of a SentencePiece model with byte fallback."""
     from sentencepiece import SentencePieceProcessor
@@ -84,6 +99,7 @@ def load_pieces(model_file: str) -> Pieces:
         raise ValueError("the vocabulary has no piece for every byte")
     if any("\n" in t or chr(_SPACE) in t.lstrip(chr(_SPACE)) for t in texts):
         raise ValueError("a piece runs over the end of a word")
+    scores = log_chances(scores)
     codes = np.concatenate([_code(np.array([[ord(c) for c in t]], U64)) for t in texts])
     order = np.argsort(codes)
     return Pieces(codes[order], np.array(ids, np.int32)[order], np.array(scores)[order], max(map(len, texts)),

@@ -28,6 +28,7 @@ _CHAIN = 128
 _EPOCHS = 25
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 _PENALTY = 1e-4
+_CLEAN = -10.0  # weight of every feature when nothing is known to be toxic
 _SUPPORT = 3, 0.005  # toxic documents that a form or stem must explain: number and share
 
 
@@ -140,7 +141,10 @@ def _token_labels(codes: np.ndarray, text: np.ndarray, label: np.ndarray) -> np.
 
 
 def train_tagger(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> Tagger:
-    """Fit the model on at most ``sample`` documents with ``labels.toxic`` 0 and with 1."""
+    """Fit the model on at most ``sample`` documents with ``labels.toxic`` 0 and with 1.
+
+    Without labelled texts the model finds nothing toxic.
+    """
     texts, label = labelled_sample(docs, labels, "toxic", sample)
     parts, n_texts, n_words = [], 0, 0
     for part in slices([pa.record_batch([texts], ["text"])], "text"):  # as much at once as a task reads
@@ -149,7 +153,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = S
         parts.append((codes[0], codes[1], *_features(codes), words.text_of() + n_texts, first + n_words, length))
         n_texts, n_words = n_texts + part.num_rows, n_words + len(words.code)
     if not n_words:
-        return Tagger(np.zeros(1 << _SLOTS), np.zeros((2, 2)))
+        return Tagger(np.full(1 << _SLOTS, _CLEAN), np.zeros((2, 2)))
     form, stem, *features, text, first, length = (np.concatenate(x) for x in zip(*parts, strict=True))
     del parts
     features, truth = np.stack(features), _token_labels(np.stack([form, stem]), text, label).astype(float)

@@ -171,6 +171,16 @@ def test_pieces_have_the_best_total_score():
         assert sum(score[model.spelled[i].decode()] for i in ids) == pytest.approx(best[-1])
 
 
+def test_common_words_are_one_piece(docs):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = piece_model()
+    assert pieces.best_pieces([" the", " The", " weather"], vocabulary)[1].tolist() == [1, 1, 1]
+    rows = pieces.encode(docs.where("text is not null"), vocabulary).select("text", F.size("pieces").alias("n")).collect()
+    assert abs(sum(r.n for r in rows) / sum(map(len, library.encode([r.text for r in rows]))) - 1) < 0.02
+
+
 def test_decoding_ignores_ids_outside_the_vocabulary(spark):
     frame = spark.createDataFrame([([28705, None, -1, 10**6, 28708],), (None,)], "pieces array<int>")
     assert [r.decoded for r in pieces.decode(frame, piece_model()).collect()] == ["a", None]
@@ -228,6 +238,11 @@ def test_toxic_words_are_found_in_unseen_texts(spark, odd):
     assert {r.toxicity.score for r in toxicity.tag_toxic(odd, model).where("doc_id in (3, 4, 7)").collect()} == {0.0}
 
 
+def test_without_labels_nothing_is_toxic(odd, none):
+    model = toxicity.train_tagger(none, none.withColumn("toxic", F.lit(1)))
+    assert all(r.toxicity.score < 0.01 and not r.toxicity.spans for r in toxicity.tag_toxic(odd, model).collect())
+
+
 def test_quality_on_held_out_documents(spark, docs, medium, odd, none):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     model = quality.train_quality(docs, labels.where(~held_out()))

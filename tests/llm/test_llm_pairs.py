@@ -22,7 +22,8 @@ from gridlake.llm import alignment, fingerprints, negatives, queries
 @pytest.fixture(scope="module")
 def odd(spark):
     clash = {c: F.lit("own") for c in ("id", "print", "key", "group", "links", "n_a", "component_id", "fingerprint")}
-    more = [(10, "<|endoftext|> ▁x � é́ \U0001f600"), (11, "a" * 50_000), (12, "▁"), (None, None)]
+    more = [(10, "<|endoftext|> ▁x � é́ \U0001f600"), (11, "a" * 50_000), (12, "▁"), (13, "x" + " \n" * 60_000 + "y"),
+            (None, None)]
     return spark.createDataFrame(ODD + more, "doc_id long, text string").withColumns(clash)
 
 
@@ -102,9 +103,6 @@ def check_alignment(frame) -> None:
     letters = {chr(x): x for x in range(256) if x not in hidden} | {chr(256 + i): x for i, x in enumerate(hidden)}
     assert decoders.ByteLevel().decode(["Ġ"]) == " " and letters["Ġ"] == 32
 
-    def ends(sizes):
-        return np.cumsum(sizes).tolist()
-
     rows, links = [], Counter()
     for r in frame.select("doc_id", "text").collect():
         ta, tb, mine = [], [], []
@@ -115,9 +113,8 @@ def check_alignment(frame) -> None:
             if not b"".join(sa) == b"".join(sb) == b" " + r.text.encode():
                 ta, tb = [], []
             else:
-                ea, eb = ends(list(map(len, sa))), ends(list(map(len, sb)))
-                mine = [(ea.index(e), eb.index(e)) for e in sorted(set(ea) & set(eb))] if len(ea) < 3000 else \
-                    [(int(np.searchsorted(ea, e)), int(np.searchsorted(eb, e))) for e in sorted(set(ea) & set(eb))]
+                ea, eb = ({int(e): i for i, e in enumerate(np.cumsum(list(map(len, x))))} for x in (sa, sb))
+                mine = [(ea[e], eb[e]) for e in sorted(ea.keys() & eb.keys())]
         links.update((ta[i], tb[j]) for i, j in mine)
         rows.append((r.doc_id, ta, tb, mine))
     best = {}
