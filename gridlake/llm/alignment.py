@@ -13,7 +13,9 @@ different pairs are at most as many as both vocabularies have bytes; that table
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,6 +32,9 @@ from gridlake.llm.words import lean, slices
 
 _ROWS = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 _B_IDS = 2**31  #: a pair of ids is the number ``a * _B_IDS + b``
+#: How byte-level BPE cuts a text into words, in either library.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_GAP = re.compile(r"\s{1000}")
 _PART = 2000  #: documents whose links are joined to the counts at once
 
 
@@ -53,21 +58,42 @@ def _byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def _byte_level_encoder(file: str) -> tuple[Callable, list[bytes]]:
+    """An encoder for lists of texts from a byte-level BPE file, and the bytes of each id.
+
+    Where ids follow the order of merges, tiktoken gives the same ids several times faster. It can't
+    take long runs of white space, so texts with one keep the file's own library.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_str(file)
+    own.encode_special_tokens = True
+    alphabet, model = _byte_level_alphabet(), json.loads(file)["model"]
+    spelled = [bytes(alphabet.get(c, 0x3F) for c in own.id_to_token(i) or "") for i in range(own.get_vocab_size())]
+    merged = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    ordered = all(model["vocab"]["".join(m)] == i for i, m in enumerate(merged, 256))
+    fast = tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_WORDS, special_tokens={},
+                             mergeable_ranks={spelled[i]: i for i in range(256 + len(merged))}) if ordered else None
+
+    def run(texts: list[str]) -> list[list[int]]:
+        return [fast.encode_ordinary(t) if fast and not _LONG_GAP.search(t) else own.encode(t, add_special_tokens=False).ids
+                for t in texts]
+
+    return run, spelled
+
+
 @lru_cache(maxsize=1)
 def _tools(files: Tokenizers) -> tuple[Callable, Callable, pa.Array, pa.Array]:
     """Both encoders for lists of texts, and the bytes of each of their ids. Workers keep them between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
 
-    a = Tokenizer.from_str(files.byte_level.decode())
-    a.encode_special_tokens = True
+    encode_a, spelled_a = _byte_level_encoder(files.byte_level.decode())
     b = SentencePieceProcessor(model_proto=files.pieces)
-    alphabet = _byte_level_alphabet()
-    spelled_a = [bytes(alphabet.get(c, 0x3F) for c in a.id_to_token(i) or "") for i in range(a.get_vocab_size())]
     spelled_b = [bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i)
                  else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.vocab_size())]
-    return (lambda texts: [e.ids for e in a.encode_batch([" " + t for t in texts], add_special_tokens=False)],
+    return (lambda texts: encode_a([" " + t for t in texts]),
             lambda texts: b.encode(texts, num_threads=1), pa.array(spelled_a, pa.binary()), pa.array(spelled_b, pa.binary()))
 
 
