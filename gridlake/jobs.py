@@ -140,6 +140,12 @@ def silver_gate(spark: SparkSession, root: str, start: DateLike = None, end: Dat
     return _gate(report, enforce)
 
 
+def value_gate(spark: SparkSession, root: str, limit: float = 6.0, enforce: bool = False) -> DataFrame:
+    """Area-days whose readings are far out of line with the weeks before; optionally fail naming each."""
+    report = quality.value_gate(_silver(spark, root), limit)
+    return quality.enforce_values(report) if enforce else report
+
+
 def production_gate(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
                     expected_areas: int = 6, enforce: bool = False) -> DataFrame:
     """Published daily production: non-empty, expected number of areas."""

@@ -9,7 +9,7 @@ exception after the whole report exists, so every failed day is named at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.calendar import DateLike, calendar_of, in_date_range
@@ -128,6 +128,46 @@ def energy_mix_gate(mix: DataFrame, start: DateLike = None, end: DateLike = None
     ])
 
 
+def _middle(ordered: Column) -> Column:
+    """Median of a sorted array; an even count takes the mean of the middle two."""
+    n = F.size(ordered)
+    low, high = F.get(ordered, F.floor((n - 1) / 2).cast("int")), F.get(ordered, F.floor(n / 2).cast("int"))
+    return F.when(n > 0, low / 2 + high / 2)
+
+
+def value_gate(silver: DataFrame, limit: float = 6.0, days: int = 28, least: int = 7) -> DataFrame:
+    """Per date and area, how far its readings are out of line with the weeks before.
+
+    A reading's history is what its area and source reported in the same UTC hour up to ``days`` days earlier. Its score is the distance
+    from the median, in median absolute deviations. Medians ignore single outliers and follow the seasons. ``deviation``
+    is the median score of the area-day, which fails above ``limit``. Readings with fewer than ``least`` values behind them, or
+    with a history that never changes, have no score; NaN and infinite readings score infinity.
+    """
+    value, infinite = F.col("actual_load_mw"), F.lit(float("inf"))
+    finite = F.abs(value) < infinite
+    hour = F.pmod(F.floor(F.unix_seconds("datetime") / 3600), F.lit(24))
+    past = Window.partitionBy("country_code", "production_type", hour).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    rows = (silver.where("datetime is not null")
+            .withColumn("past", F.sort_array(F.collect_list(F.when(finite, value)).over(past)))  # some 28 values
+            .withColumn("middle", _middle(F.col("past")))
+            .withColumn("spread", F.sort_array(F.transform("past", lambda x: F.abs(x - F.col("middle")))))
+            .withColumn("spread", _middle(F.col("spread"))))
+    score = F.when((F.size("past") >= least) & (F.col("spread") > 0),
+                   F.when(finite, F.abs(value - F.col("middle")) / F.col("spread")).otherwise(infinite))
+    per_day = rows.groupBy("date", "country_code").agg(F.sort_array(F.collect_list(score)).alias("scores"))
+    deviation = _middle(F.col("scores"))
+    return per_day.select("date", "country_code", F.size("scores").cast("long").alias("scored"), deviation.alias("deviation"),
+                          F.coalesce(deviation <= limit, F.lit(True)).alias("passed"))
+
+
+def enforce_values(report: DataFrame) -> DataFrame:
+    """Raise :class:`GateFailed` naming every area-day that :func:`value_gate` fails."""
+    failed = report.where("not passed").orderBy("date", "country_code").collect()
+    if failed:
+        raise GateFailed([(r.date, r.country_code, "values", round(r.deviation, 2)) for r in failed])
+    return report
+
+
 def failures(report: DataFrame) -> list[tuple]:
     """Failed checks of a report as ``(date, table, check, observed)``, by date.
 

@@ -116,6 +116,9 @@ RUN_REPORT = _struct(
 # How many raw rows a date had when its silver and gold were last built.
 BUILT_DAYS = _struct(("date", DT), ("raw_rows", L))
 
+# What identifies the readings that a date was last built from.
+DAY_INPUTS = _struct(("date", DT), ("mark", S))
+
 # Compacted days: a hash of the file names they were left with, or the folder that a running compaction fills them from.
 COMPACTION = _struct(("date", DT), ("names", S), ("folder", S))
 
