@@ -19,7 +19,8 @@ from gridlake import schemas
 from gridlake.functions.calendar import DateLike
 from gridlake.operators import cleanse as cl
 from gridlake.operators import (
-    analytics, audit, capacity, forecast, gold, history, outliers, profiles, published, quality, scheduler, sketches,
+    analytics, audit, capacity, forecast, gold, history, outliers, profiles, published, quality, scheduler, shifts,
+    similar, sketches,
 )
 from gridlake.plans import backfill, compaction, daily_run, merge, repair, serving, standing
 from gridlake.plans.store import Lakehouse
@@ -455,6 +456,16 @@ def gold_sql_views(spark: SparkSession, root: str, query: str | None = None,
     return serving.answer(spark, query or serving.DASHBOARD_SUMMARY, args)
 
 
+def forecast_bias_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady forecast bias per area, from published accuracy."""
+    return shifts.forecast_bias_shifts(_table(spark, root, "accuracy_daily"))
+
+
+def similar_days(spark: SparkSession, root: str, most: int = 5) -> DataFrame:
+    """For each date and area, the days of that area with the most similar load shape."""
+    return similar.similar_days(_silver(spark, root), most)
+
+
 # a standing lakehouse ------------------------------------------------------------------
 
 def feed_to_gold(spark: SparkSession, root: str, lake: str, start: DateLike = None, end: DateLike = None,
