@@ -38,8 +38,9 @@ def _steps(lake: Lakehouse, readings: DataFrame, t: Thresholds) -> dict[str, Ste
         return {d: found.get(d, (0, False))[1] for d in days}
 
     def raw_write(days):
-        # The raw layer is the input table itself; its load is already there.
-        return dict.fromkeys(days, True)
+        # Loads reach the raw layer from outside, so all there is to do is to see whether the day's has come.
+        come = {r.date for r in readings.where(F.col("date").isin(days)).select("date").distinct().collect()}
+        return {d: d in come for d in days}
 
     def raw_check(days):
         return passed(quality.raw_gate(readings.where(F.col("date").isin(days)), days[0], days[-1]), days)

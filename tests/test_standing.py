@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gridlake import jobs, schemas
 from gridlake.__main__ import main
-from gridlake.operators import forecast
+from gridlake.operators import capacity, forecast
 from gridlake.operators.cleanse import cleanse
 from gridlake.operators.quality import GateFailed
-from gridlake.plans import compaction, standing
+from gridlake.plans import compaction, restart, standing
 from gridlake.plans.store import Lakehouse
 from gridlake.sources.tables import read_table
 
@@ -73,6 +73,19 @@ def test_command_line_keeps_a_lakehouse(spark, small, tmp_path):
     Lakehouse(spark, home, standing=True).drop_all()
 
 
+def test_a_restart_without_the_days_readings_fails(spark, lake):
+    day = dt.date(2026, 1, 1)
+    log = spark.createDataFrame([(1, day, "raw_write", 1, "failed", None, None)], schemas.TASK_RUNS)
+    tries = restart.resume(lake, spark.createDataFrame([], schemas.READINGS), log).collect()
+    states = {r.task_name: r.state for r in tries}
+    assert states.pop("raw_write") == "failed" and len(states) == 9 and set(states.values()) == {"upstream_failed"}
+
+
+def test_no_capacity_without_readings(spark):
+    notices = spark.createDataFrame([(1, "ES", "Wind", 5.0, dt.date(2026, 1, 1))], schemas.INSTALLED_CAPACITY)
+    assert capacity.capacity_factor_daily(spark.createDataFrame([], schemas.READINGS), notices).count() == 0
+
+
 def test_a_stopped_compaction_loses_no_row(spark, lake, monkeypatch):
     rows = [(i, 1.0, None, dt.datetime(2026, 1, 1 + i % 2), 1.0, "Wind", None if i % 4 == 0 else dt.date(2026, 1, 1 + i % 2))
             for i in range(12)]
