@@ -45,6 +45,8 @@ def _table(spark: SparkSession, root: str | Lakehouse, name: str) -> DataFrame:
         return read_table(spark, root, name)
     if name == "readings":
         return root.read("raw", name).withColumnRenamed("record_id", "reading_id")
+    if not root.exists("gold", name):
+        raise ValueError(f"a lakehouse has no table {name}; give a folder of input tables")
     return root.read("gold", name, schema=schemas.INPUT_TABLES[name])
 
 
@@ -419,8 +421,12 @@ def restart_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def gated_daily_run(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None,
                     enforce: bool = False) -> DataFrame:
-    """Raw gate, silver, silver gate, gold tables and gold gates per date."""
-    return daily_run.run_days(_lake(spark, "daily-run"), _table(spark, root, "readings"),
+    """Raw gate, silver, silver gate, gold tables and gold gates per date.
+
+    On a standing lakehouse, its own silver and gold are built again from its raw rows.
+    """
+    lake = root if isinstance(root, Lakehouse) else _lake(spark, "daily-run")
+    return daily_run.run_days(lake, _table(spark, root, "readings"),
                               start, end, enforce=enforce)
 
 

@@ -64,6 +64,16 @@ def test_a_range_is_built_and_the_rest_waits(spark, lake):
     assert set(totals(lake)) == {"2026-01-01", "2026-01-02"}
 
 
+def test_a_day_of_the_lakehouse_can_be_built_again(spark, lake):
+    standing.take_delivery(lake, feed(spark, record(1, "2026-01-01 00:00:00"), record(2, "2026-01-02 00:00:00")))
+    lake.clear_days("gold", "production_daily", [dt.date(2026, 1, 1), dt.date(2026, 1, 2)])
+    report = jobs.gated_daily_run(spark, lake, "2026-01-01", "2026-01-01").collect()
+    assert {r.table_name: r.rows for r in report} == {"raw": 1, "silver": 1, "production": 1, "mix": 1, "accuracy": 1}
+    assert [str(r.date) for r in jobs._table(spark, lake, "production_daily").collect()] == ["2026-01-01"]
+    with pytest.raises(ValueError, match="areas"):
+        jobs.missing_hours_report(spark, lake)
+
+
 def test_command_line_keeps_a_lakehouse(spark, small, tmp_path):
     home, out = str(tmp_path / "home"), str(tmp_path / "out")
     main(["feed_to_gold", small, "--lake", home, "--out", out])
