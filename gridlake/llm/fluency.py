@@ -1,17 +1,15 @@
 """Reject documents by counting rules and by how unusual their text reads.
 
-The language model works on characters: bytes fall into 64 classes, and runs of
-``ORDER`` classes are counted over the whole corpus in Spark. With that few classes the
-counts have a proven bound of 64**ORDER rows, whatever the corpus, so the finished
-modified Kneser-Ney model can travel to every task as sorted arrays. A document's
-perplexity must lie within the band of its language. Model and bands come from different
-texts only: however often a text is repeated, it counts once.
+The language model works on characters: Spark counts every run of ``ORDER`` characters of the corpus and smooths the
+counts by the modified Kneser-Ney method, as joins of the run table with its shorter runs. The table grows with the
+corpus and never leaves Spark as a whole. Only its most frequent runs, at most ``COMMON`` of them, travel to every task
+as sorted hash arrays; what a text has besides is looked up by a join. A document's perplexity must lie within the band
+of its language. Model and bands come from different texts only: however often a text is repeated, it counts once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,9 @@ from pyspark.sql import functions as F
 from gridlake.llm.frames import stored
 from gridlake.llm.words import LINES, U64, mix, slices, split, text_bytes
 
-ORDER, BITS = 4, 6
+ORDER = 5
+#: Most runs that travel to every task, 12 bytes each.
+COMMON = 2_000_000
 #: How far a log perplexity may lie beyond the quartiles of its language, in interquartile ranges.
 FENCE = 3.0
 #: Least interquartile range of log perplexities, for languages whose texts are nearly all alike.
@@ -29,108 +29,102 @@ LEAST_RANGE = 0.025
 #: Word rules: fewest words, and the largest share (in %) of words inside repeated three-word windows.
 MIN_WORDS, MAX_REPEATED = 50, 50
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+#: White space and control characters read as a space, and all ASCII digits as a zero.
+_READ_AS = np.arange(128, dtype=np.uint32)
+_READ_AS[:33], _READ_AS[127], _READ_AS[ord("0"): ord("9") + 1] = ord(" "), ord(" "), ord("0")
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: letters one by one, capitals together, marks one by one, the rest in groups."""
-    table = np.full(256, 1)
-    table[list(b" \t\n\r\x0b\f")] = 2
-    table[ord("0"): ord("9") + 1] = 3
-    table[ord("A"): ord("Z") + 1] = 4
-    table[ord("a"): ord("z") + 1] = np.arange(5, 31)
-    marks = b".,;:!?'\"-()#*$%&|<>"
-    table[list(marks)] = np.arange(31, 31 + len(marks))
-    table[0x80:] = 50 + np.arange(128) % 14
-    return table.astype(np.int32)
+def _characters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts end to end, and the number of characters in each text."""
+    texts = [text or "" for text in column.to_pylist()]
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).copy()
+    plain = points < 128
+    points[plain] = _READ_AS[points[plain]]
+    return points, np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-_CLASS = _classes()
+def _hashes(points: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``ORDER`` characters, by its first one."""
+    codes = np.zeros(max(len(points) - ORDER + 1, 0), U64)
+    for k in range(ORDER):
+        codes = mix(codes + points[k: k + len(codes)].astype(U64) + U64(k + 1))
+    return codes
 
 
-def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of ``ORDER`` classes as one number, by its last byte; and which lie within one text."""
-    classes = _CLASS[data]
-    keys = np.zeros(len(data), np.int32)
-    for k in range(min(ORDER, len(data))):
-        keys[k:] |= classes[: len(data) - k] << (BITS * k)
-    inside = np.ones(len(data), bool)
-    for k in range(ORDER - 1):
-        at = bounds[:-1] + k
-        inside[at[at < bounds[1:]]] = False
-    return keys, inside
+def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points, where each run within one text begins, and the text that it belongs to."""
+    points, sizes = _characters(column)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.flatnonzero(text[: len(text) - ORDER + 1] == text[ORDER - 1:]) if len(text) >= ORDER else np.zeros(0, np.int64)
+    return points, at, text[at]
+
+
+def _spelled(points: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The runs that begin at ``at`` as strings."""
+    return pa.array(points[at[:, None] + np.arange(ORDER)].view(f"<U{ORDER}").ravel().tolist(), pa.string())
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << BITS * ORDER, np.uint32)
-    for part in slices(batches, "text"):
-        keys, inside = _runs(*text_bytes(part.column("text")))
-        found, n = np.unique(keys[inside], return_counts=True)
-        total[found] += n.astype(np.uint32)
-    keys = np.flatnonzero(total)
-    for at in range(0, len(keys), 1 << 16):
-        part = keys[at: at + (1 << 16)]
-        yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(total[part].astype(np.int64))],
-                              names=["run", "n"])
-
-
-@dataclass
-class Model:
-    """Log probabilities of seen runs in key order, log weights of their contexts, and the next shorter model."""
-
-    keys: np.ndarray
-    logs: np.ndarray
-    contexts: np.ndarray
-    weights: np.ndarray
-    shorter: Model | None
-
-    def table(self) -> np.ndarray:
-        """Log probability of every possible run."""
-        if self.shorter is None:
-            out = np.full(1 << BITS, (self.weights[0] if len(self.weights) else 0) - np.log(1 << BITS), np.float32)
-        else:
-            out = self.shorter.table()
-            order = round(np.log2(len(out)) / BITS)
-            weight = np.zeros(1 << BITS * order, np.float32)
-            weight[self.contexts] = self.weights
-            last = out.reshape(-1, 1 << BITS)  # the shorter context is the end of the longer one
-            out = (weight.reshape(1 << BITS, -1, 1) + last).ravel().astype(np.float32)
-        out[self.keys] = self.logs
-        return out
-
-
-def smooth(keys: np.ndarray, counts: np.ndarray, order: int) -> Model:
-    """Modified Kneser-Ney smoothing of counted runs, sorted by key.
-
-    Shorter runs count by how many different classes precede them. A run seen once,
-    twice or more often gives up its own discount to the shorter model.
+    for part in slices(batches, "text", 2 << 20):
+        points, at, text = _runs(part.column("text"))
+        _, first, which, n = np.unique(_hashes(points)[at], return_index=True, return_inverse=True, return_counts=True)
+        last = np.zeros(len(n), np.int64)
+        last[which] = text  # texts come in order, so the last one stays
+        yield pa.record_batch([_spelled(points, at[first]), pa.array(n), pa.array(1 + (text[first] < last))],
+                              names=["run", "n", "texts"])
+
+
+def smooth(runs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Modified Kneser-Ney smoothing: the chance ``p`` of each run's last character after the others.
+
+    ``runs`` has each ``run`` of ``order`` characters once, with its count ``n``, which may be 0. Shorter runs count by
+    how many different characters precede them. A run seen once, twice or more often gives up its own discount to the
+    shorter model.
+    """
+    runs = stored(runs)
+    seen = runs.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)), F.count("*")).first()
+    ratio = seen[0] / max(seen[0] + 2 * seen[1], 1)
+    one, two, more = (min(max(k - (k + 1) * ratio * seen[k] / max(seen[k - 1], 1), 0.1 * k), 0.9 * k) for k in (1, 2, 3))
+    less = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    runs = runs.withColumn("less", less).withColumn("context", F.substring("run", 1, order - 1))
+    contexts = runs.groupBy("context").agg(F.sum("n").alias("total"), F.sum("less").alias("left"))
+    if order == 1:
+        shorter = runs.withColumn("below", F.lit(1 / max(seen[4], 1)))
+    else:
+        ends = runs.groupBy(F.substring("run", 2, order - 1).alias("run")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        below = smooth(ends, order - 1).select(F.col("run").alias("end"), F.col("p").alias("below"))
+        shorter = runs.join(below, F.substring("run", 2, order - 1) == F.col("end"))
+    return shorter.join(contexts, "context").select("run", "n", F.when(
+        F.col("total") > 0, (F.col("n") - F.col("less") + F.col("left") * F.col("below")) / F.col("total"))
+        .otherwise(F.col("below")).alias("p"))
+
+
+def train(docs: DataFrame) -> DataFrame:
+    """Count the runs of all different texts and smooth them: ``run``, ``n`` and ``p``.
+
+    A run that only one text has counts as not seen, so that no text vouches for itself.
     """
-    below = None
-    prior = np.full(len(keys), 1 / (1 << BITS))
-    if order > 1:
-        ends, seen = np.unique(keys & ((1 << BITS * (order - 1)) - 1), return_counts=True)
-        below = smooth(ends, seen, order - 1)
-        prior = np.exp(below.logs[np.searchsorted(ends, keys & ((1 << BITS * (order - 1)) - 1))])
-    n = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=5)[1:5].astype(float)
-    ratio = n[0] / max(n[0] + 2 * n[1], 1)
-    discount = np.array([0.0, *(np.clip(k - (k + 1) * ratio * n[k] / max(n[k - 1], 1), 0.1 * k, 0.9 * k)
-                                for k in (1, 2, 3))])
-    less = discount[np.minimum(counts, 3).astype(np.int64)]
-    contexts, at = np.unique(keys >> BITS, return_inverse=True)
-    total = np.bincount(at, counts, len(contexts))
-    weight = np.bincount(at, less, len(contexts)) / total
-    logs = np.log((counts - less) / total[at] + weight[at] * prior)
-    return Model(keys, logs.astype(np.float32), contexts, np.log(weight).astype(np.float32), below)
-
-
-def train(docs: DataFrame) -> Model:
-    """Count the runs of all different texts and smooth them."""
     text = F.col("text").cast("string")
     counts = (docs.groupBy(F.xxhash64(text)).agg(F.first(text).alias("text")).select("text")
-              .mapInArrow(_count, "run int, n long")
-              .groupBy("run").agg(F.sum("n").alias("n")).toArrow())
-    keys, n = counts["run"].to_numpy(), counts["n"].to_numpy()
+              .mapInArrow(_count, "run string, n long, texts long")
+              .groupBy("run").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
+    return stored(smooth(counts.select("run", F.when(F.col("texts") > 1, F.col("n")).otherwise(0).alias("n"))))
+
+
+def common_runs(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in order and log chances of the most frequent runs, at most ``most``."""
+    level = F.floor(4 * F.log2(F.col("n") + 1))
+    least, total = 0, 0
+    for at, runs in sorted(map(tuple, model.groupBy(level).count().collect()), reverse=True):
+        total += runs
+        if total > most:
+            least = at + 1
+            break
+    rows = model.where(level >= least).select("run", F.log("p").cast("float").alias("log")).toArrow()
+    points = np.frombuffer("".join(rows["run"].to_pylist()).encode("utf-32-le"), np.uint32)
+    keys = _hashes(points)[::ORDER]
     order = np.argsort(keys)
-    return smooth(keys[order].astype(np.int64), n[order], ORDER)
+    return keys[order], rows["log"].to_numpy()[order]
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -142,11 +136,25 @@ def _within(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return mix(codes + text.astype(U64) * U64(0x9E3779B97F4A7C15))
 
 
-def _measure(model: Model) -> Callable:
+def _read(column: pa.Array, keys: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Number of runs and summed log chances of each text, and its runs that are not among ``keys``."""
+    points, at, text = _runs(column)
+    codes, first, which = np.unique(_hashes(points)[at], return_index=True, return_inverse=True)
+    place = np.searchsorted(keys, codes)
+    known = np.zeros(len(codes), bool)
+    known[place < len(keys)] = keys[place[place < len(keys)]] == codes[place < len(keys)]
+    values = np.zeros(len(codes))
+    values[known] = logs[place[known]]
+    rare = np.flatnonzero(~known[which])
+    runs = _spelled(points, at[first[~known]]).take(pa.array((np.cumsum(~known) - 1)[which[rare]]))
+    offsets = np.searchsorted(text[rare], np.arange(len(column) + 1)).astype(np.int32)
+    return (np.bincount(text, minlength=len(column)), np.bincount(text, values[which], len(column)).astype(float),
+            pa.ListArray.from_arrays(pa.array(offsets), runs))
+
+
+def _measure(keys: np.ndarray, logs: np.ndarray) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
         for part in slices(batches, "text"):
-            table = model.table() if table is None else table
             column = part.column("text")
             words, lines = split(column), split(column, LINES)
             data, bounds = words.data, words.bounds
@@ -162,17 +170,15 @@ def _measure(model: Model) -> Callable:
             again = np.zeros(len(words.code) + 2, bool)
             for k in range(3):
                 again[at[n[same] > 1] + k] = True
-            keys, inside = _runs(data, bounds)
-            count = _per_text(inside, bounds)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                mean = -_per_text(np.where(inside, table[keys], 0).astype(float), bounds) / count
+            count, total, rare = _read(column, keys, logs)
             yield pa.record_batch([
                 part.column("doc_id"), part.column("lang"), part.column("same"), *(pa.array(x.astype(np.int64)) for x in (
                     words.counts, _per_text(chars[words.end] - chars[words.start], words.first),
                     _per_text(_SYMBOLS[data], bounds), doubled,
                     _per_text(again[: len(words.code)], words.first))),
-                pa.array(mean, mask=count == 0)], names=[
-                "doc_id", "lang", "same", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+                pa.array(count), pa.array(total), rare], names=[
+                "doc_id", "lang", "same", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                "n_runs", "log_chance", "rare"])
 
     return run
 
@@ -192,10 +198,17 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")
                        ).withColumn("same", F.xxhash64("text"))
-    measured = stored(rows.mapInArrow(_measure(train(rows)), (
+    model = train(rows)
+    measured = stored(rows.mapInArrow(_measure(*common_runs(model, COMMON)), (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, same long, n_words long, word_chars long, "
-        "n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"))
+        "n_symbols long, n_dup_lines long, n_repeat_words long, n_runs long, log_chance double, rare array<string>"))
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED} * n_words")))
+    rare = (measured.where(F.size("rare") > 0).groupBy("same").agg(F.first("rare").alias("rare"))
+            .select("same", F.explode("rare").alias("run")).join(model, "run")
+            .groupBy("same").agg(F.sum(F.log("p")).alias("rest")))
+    chance = F.col("log_chance") + F.coalesce("rest", F.lit(0.0))
+    measured = measured.drop("rare").join(rare, "same", "left").withColumn(
+        "log_perplexity", F.when(F.col("n_runs") > 0, -chance / F.col("n_runs"))).drop("n_runs", "log_chance", "rest")
     texts = measured.where("not base_failed").groupBy("lang", "same").agg(F.min("log_perplexity").alias("log_perplexity"))
     reach = FENCE * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_RANGE))
     bands = (texts.groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))

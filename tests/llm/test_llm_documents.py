@@ -209,10 +209,45 @@ def test_copies_do_not_move_the_perplexity_band(spark, docs):
     assert fluency.score_fluency(frame).where("kept").count() >= 0.95 * len(clean) + len(copies)
 
 
-def test_language_model_sums_to_one(docs, none):
-    for frame in (docs, none):
-        chances = np.exp(fluency.train(frame).table().reshape(-1, 1 << fluency.BITS)).sum(axis=1)
-        assert np.allclose(chances, 1, atol=1e-3)
+def kneser_ney(counts: dict[str, int], run: str, alphabet: set[str]) -> float:
+    """The chance of the last character after the others, from counts of runs of that length."""
+    if not run:
+        return 1 / len(alphabet)
+    shorter = {r[1:]: 0 for r in counts}
+    for r, n in counts.items():
+        shorter[r[1:]] += n > 0
+    below = kneser_ney(shorter, run[1:], alphabet)
+    n = [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
+    ratio = n[0] / max(n[0] + 2 * n[1], 1)
+    less = [0, *(min(max(k - (k + 1) * ratio * n[k] / max(n[k - 1], 1), 0.1 * k), 0.9 * k) for k in (1, 2, 3))]
+    same = [c for r, c in counts.items() if r[:-1] == run[:-1] and c]
+    if not same:
+        return below
+    own = counts.get(run, 0)
+    return (own - less[min(own, 3)] + sum(less[min(c, 3)] for c in same) * below) / sum(same)
+
+
+def test_language_model_matches_plain_counts(spark):
+    texts = ["the cat sat on the mat", "the cat ate the rat", "Катя и кот", "Катя и коты", "", None, "zebra", "the"]
+    frame = spark.createDataFrame([(t,) for t in [*texts, *texts]], "text string")
+    size, runs = fluency.ORDER, Counter()
+    of = {t: [t[i: i + size] for i in range(len(t) - size + 1)] for t in texts if t}
+    for t in of:
+        runs.update(of[t])
+    counts = {r: n if sum(r in found for found in of.values()) > 1 else 0 for r, n in runs.items()}
+    alphabet = {r[-1] for r in counts}
+    got = {r.run: r.p for r in fluency.train(frame).collect()}
+    assert got == pytest.approx({r: kneser_ney(counts, r, alphabet) for r in counts})
+    assert sum(kneser_ney(counts, "the " + c, alphabet) for c in alphabet) == pytest.approx(1)
+
+
+def test_rare_runs_are_joined(docs, monkeypatch):
+    def scores() -> dict:
+        return {r.doc_id: r.log_perplexity or 0 for r in fluency.score_fluency(docs).collect()}
+
+    want = scores()
+    monkeypatch.setattr(fluency, "COMMON", 1000)
+    assert scores() == pytest.approx(want, rel=1e-5)
 
 
 def test_marginals_match_all_paths():
