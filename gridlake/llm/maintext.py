@@ -4,8 +4,10 @@ Every run of text belongs to a block, and every block to a path of tags from the
 Article text gathers on few paths with long, punctuated blocks. For each path of a page
 the text length and the punctuation per block are smoothed over neighbouring paths
 and fused into one score; blocks inside the containers of high-scoring paths are kept,
-and with them all others of the article or main element around them, such as its title.
-Elements whose name or class says that they are no article text never count.
+and with them all others of the article around them, such as its title. An article is an
+``article`` or ``main`` element, or another one that directly holds a main heading. Where the
+best path lies in an ``article`` or ``main`` element, text outside such elements is left out.
+Elements whose tag or class says that they are no article text never count.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ _OTHER = set("nav header footer aside form menu button select dialog head svg ca
 _OTHER_NAMES = set("ad ads advert advertisement adverts alert banner banners breadcrumb breadcrumbs comment comments consent "
                    "cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices popup "
                    "promo related reply replies share sharing sidebar social sponsor sponsored subscribe widget".split())
+_STATES = {"has", "hide", "is", "no", "show", "with", "without"}
 _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
                 "pre section table ul".split())
 _SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -40,28 +43,30 @@ _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
 def _is_other(tag: str, attributes: str) -> bool:
-    """Whether an element is a menu, advert, comment or the like."""
+    """Whether an element is a menu, advert, comment or the like.
+
+    A name tells by its first or last word (``ad-slot``, ``site-header``), unless it describes a state such as
+    ``no-sidebar`` or ``has-comments``. The page and its body are never left out.
+    """
     if tag in _OTHER:
         return True
-    return any(word in _OTHER_NAMES for groups in _NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(groups).lower()))
+    if tag in ("html", "body"):
+        return False
+    names = (re.split(r"[^a-z]+", name) for groups in _NAMES.findall(attributes) for name in "".join(groups).lower().split())
+    return any(words[0] not in _STATES and not _OTHER_NAMES.isdisjoint((words[0], words[-1])) for words in names)
 
 
 def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...]]]:
-    """Path, text and enclosing articles of each block in page order, without the elements that never count.
-
-    Articles are ``article`` and ``main`` elements, outermost first, each by where it begins.
-    """
+    """Path and text of each block in page order, and where each element of the path begins, without what never counts."""
     stack: list[tuple[str, bool, int]] = []  # block elements, whether each or one around it never counts, and where it begins
     parts: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...]]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield (tuple(tag for tag, _, _ in stack), text,
-                   tuple(begin for tag, _, begin in stack if tag in ("article", "main")))
+            yield tuple(tag for tag, _, _ in stack), text, tuple(begin for _, _, begin in stack)
 
     while m := _TAG.search(html, at):
         hidden = bool(stack) and stack[-1][1]
@@ -118,13 +123,18 @@ def main_text(html: str | None) -> str:
         score[path[:-1]] = max(score.get(path[:-1], 0.0), length * (1 + marks))
     least = THRESHOLD * max(score.values(), default=0.0)
     chosen = {path for path, s in score.items() if s >= least}
-    content = [any(path[:k] in chosen for k in range(len(path) + 1)) for path, _, _ in blocks]
-    around = [articles for (_, _, articles), is_content in zip(blocks, content, strict=True) if is_content]
-    shared = set(around[0]).intersection(*around) if around else set()
+    best = max(score, key=score.get, default=())
+    marked = {next((tag for tag in ("article", "main") if tag in best), None)} - {None}
+    content = [marked.issubset(path) and any(path[:k] in chosen for k in range(len(path) + 1)) for path, _, _ in blocks]
+    titled = {begins[-2] for path, _, begins in blocks if path[-1:] == ("h1",) and path[-2:-1] not in ((), ("html",), ("body",))}
+    articles = [{begin for tag, begin in zip(path, begins, strict=True) if tag in ("article", "main") or begin in titled}
+                for path, _, begins in blocks]
+    around = [of for of, is_content in zip(articles, content, strict=True) if is_content]
+    shared = set.intersection(*around) if around else set()
     # Without an article around all content, each part of it brings its own.
-    whole = {max(shared)} if shared else {articles[-1] for articles in around if articles}
-    return "\n".join(text for (_, text, articles), is_content in zip(blocks, content, strict=True)
-                     if is_content or not whole.isdisjoint(articles))
+    whole = {max(shared)} if shared else {max(of) for of in around if of}
+    return "\n".join(text for (_, text, _), of, is_content in zip(blocks, articles, content, strict=True)
+                     if is_content or not whole.isdisjoint(of))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

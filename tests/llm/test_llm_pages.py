@@ -56,12 +56,23 @@ ARTICLE = "Once there was a town, and it was quiet. Nobody went out; why would t
     (f"<div class='sidebar'>{ARTICLE}</div><div id=main><p>{ARTICLE}</p></div><div class='comments'><p>{ARTICLE}</p></div>", ARTICLE),
     (f"<article><h1>Town</h1><div><p>{ARTICLE}</p><p>{ARTICLE}</p></div><ul><li>a<li>b</ul><nav>no</nav></article><p>no",
      f"Town\n{ARTICLE}\n{ARTICLE}\na\nb"),
+    (f"<body class='single no-sidebar'><p>{ARTICLE}</p><div class='comments-area'><p>{ARTICLE}</p></div>", ARTICLE),
+    (f"<div class='content has-comments'><p>{ARTICLE}</p></div><div class='ad-slot'>Buy, now!</div>", ARTICLE),
+    (f"<body><div class='post'><h1>Town</h1><div class='body'><p>{ARTICLE}</p><p>{ARTICLE}</p></div></div><p>no",
+     f"Town\n{ARTICLE}\n{ARTICLE}"),
     (f"<script>var t='</p><p>no';</script><!-- <p>no</p> --><form><p>no</p></form><p>{ARTICLE}", ARTICLE),
 ])
 def test_main_text(html, text):
     assert maintext.main_text(html) == text
 
 
+def test_text_outside_the_article_needs_no_names(spark, medium):
+    pages = [r.html for r in spark.read.parquet(f"{medium}/pages.parquet").where("html is not null").collect()]
+    same = sum(maintext.main_text(re.sub(r" (class|id)=(\"[^\"]*\"|'[^']*'|[^ >]+)", "", html)) == maintext.main_text(html)
+               for html in pages)
+    assert same >= 0.95 * len(pages)
+
+
 def test_main_text_of_long_pages():
     assert len(maintext.main_text("<div><p>" + "word, " * 200_000)) == 1_199_999
     assert maintext.main_text("<a \"<" * 2000 + "<p>x") is not None
