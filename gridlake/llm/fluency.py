@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.frames import stored
+from gridlake.llm.frames import stored, written
 from gridlake.llm.words import LINES, U64, mix, slices, split, text_bytes
 
 ORDER = 5
@@ -99,14 +99,23 @@ def smooth(runs: DataFrame, order: int = ORDER) -> DataFrame:
         .otherwise(F.col("below")).alias("p"))
 
 
+def different_texts(docs: DataFrame) -> DataFrame:
+    """Each text of a table once.
+
+    Only texts that occur again are shuffled, as long as the list of their hashes is small enough for Spark to broadcast.
+    """
+    rows = docs.select(F.col("text").cast("string").alias("text")).withColumn("same", F.xxhash64("text"))
+    again = written(rows.groupBy("same").count().where("count > 1").select("same"))
+    return rows.join(again, "same", "left_anti").select("text").union(
+        rows.join(again, "same", "left_semi").groupBy("same").agg(F.first("text").alias("text")).select("text"))
+
+
 def train(docs: DataFrame) -> DataFrame:
     """Count the runs of all different texts and smooth them: ``run``, ``n`` and ``p``.
 
     A run that only one text has counts as not seen, so that no text vouches for itself.
     """
-    text = F.col("text").cast("string")
-    counts = (docs.groupBy(F.xxhash64(text)).agg(F.first(text).alias("text")).select("text")
-              .mapInArrow(_count, "run string, n long, texts long")
+    counts = (different_texts(docs).mapInArrow(_count, "run string, n long, texts long")
               .groupBy("run").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
     return stored(smooth(counts.select("run", F.when(F.col("texts") > 1, F.col("n")).otherwise(0).alias("n"))))
 
