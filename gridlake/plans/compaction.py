@@ -19,23 +19,31 @@ from pyspark.sql import functions as F
 
 from gridlake import schemas
 from gridlake.plans.store import Day, Lakehouse, dealt, on_days
+from gridlake.session import ensure_checkpoint_dir
 
 TARGET_BYTES = 128 << 20
+_SUMS = ("sum_a", "sum_b")
 
 
-def files_per_day(table: DataFrame) -> DataFrame:
-    """Per date: ``rows``, data ``files``, their ``bytes`` and a hash of their names."""
+def _row_sums(rows: DataFrame) -> list[Column]:
+    """Two sums of row hashes: equal for the same rows in any order."""
+    columns = sorted(rows.columns)
+    hashes = (F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
+    return [F.sum(h.cast("decimal(38,0)")).alias(name) for h, name in zip(hashes, _SUMS)]
+
+
+def files_per_day(table: DataFrame, with_sums: bool = False) -> DataFrame:
+    """Per date: ``rows``, data ``files``, their ``bytes`` and a hash of their names; on request also its row hash sums."""
     files = table.groupBy("date", F.col("_metadata.file_path").alias("file")).agg(
-        F.count("*").alias("rows"), F.max("_metadata.file_size").alias("size"))
+        F.count("*").alias("rows"), F.max("_metadata.file_size").alias("size"), *(_row_sums(table) if with_sums else []))
     return files.groupBy("date").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("size").alias("bytes"),
-                                     F.sum(F.xxhash64("file").cast("decimal(38,0)")).cast("string").alias("names"))
+                                     F.sum(F.xxhash64("file").cast("decimal(38,0)")).cast("string").alias("names"),
+                                     *[F.sum(name).alias(name) for name in _SUMS if with_sums])
 
 
 def fingerprints(rows: DataFrame) -> dict[Day, tuple]:
-    """Per date the number of rows and two sums of row hashes: equal for the same rows in any order."""
-    columns = sorted(rows.columns)
-    sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))]
-    return {r[0]: tuple(r[1:]) for r in rows.groupBy("date").agg(F.count("*"), *sums).collect()}
+    """Per date the number of rows and their hash sums."""
+    return {r[0]: tuple(r[1:]) for r in rows.groupBy("date").agg(F.count("*"), *_row_sums(rows)).collect()}
 
 
 def _needed(files: DataFrame, target: int) -> DataFrame:
@@ -64,30 +72,37 @@ def finish_stopped(lake: Lakehouse, layer: str, table: str) -> None:
 def compact(lake: Lakehouse, layer: str = "raw", table: str = "readings", target: int = TARGET_BYTES) -> DataFrame:
     """Rewrite each day that has more files than it needs; return ``date``, ``rows`` and ``files`` of all days afterwards.
 
-    No load may write to the table meanwhile.
+    No load may write to the table meanwhile. Each version of a day is summarised once, and those figures, a row per day,
+    are kept for all later steps.
     """
     spark = lake.spark
+    ensure_checkpoint_dir(spark)
     lake.ensure("ops", "compaction", schemas.COMPACTION)
     finish_stopped(lake, layer, table)
     stored = lake.read(layer, table)
     known = lake.read("ops", "compaction").select(F.col("date").alias("of"), F.col("names").alias("left_as"))
-    state = files_per_day(stored).join(known, F.col("date").eqNullSafe(F.col("of")), "left")
+    state = files_per_day(stored).join(known, F.col("date").eqNullSafe(F.col("of")), "left").checkpoint()
     many = (F.col("files") > F.ceil(F.col("bytes") / target)) & ~F.col("names").eqNullSafe(F.col("left_as"))
     plan = state.where(many).select("date", F.ceil(F.col("bytes") / target).cast("int").alias("files")).collect()
-    if plan:
-        days = [r.date for r in plan]
-        old = stored.where(on_days(days))
-        folder = f"{lake.location}/compacted-{uuid.uuid4().hex[:12]}"
-        while True:  # merged rows take less room, which can save one more file
-            dealt(old, spark.createDataFrame(plan, "date date, files int")).write.mode("overwrite").partitionBy("date").parquet(folder)
-            copy = spark.read.schema(old.schema).parquet(folder)
-            fits = {r.date: r.files for r in _needed(files_per_day(copy), target).collect()}
-            if all(fits[r.date] >= r.files for r in plan):
-                break
-            plan = [Row(date=r.date, files=min(r.files, fits[r.date])) for r in plan]
-        before, after = fingerprints(old), fingerprints(copy)
-        same = [d for d in days if before[d] == after.get(d)]
-        _remember(lake, files_per_day(copy), same, F.lit(None), F.lit(folder))
-        lake.replace_days(copy, layer, table, same, files=spark.createDataFrame(plan, "date date, files int"))
-        _remember(lake, files_per_day(lake.read(layer, table)), same, F.col("names"), F.lit(None))
-    return files_per_day(lake.read(layer, table)).select("date", "rows", "files")
+    if not plan:
+        return state.select("date", "rows", "files")
+    days = [r.date for r in plan]
+    old = stored.where(on_days(days))
+    folder = f"{lake.location}/compacted-{uuid.uuid4().hex[:12]}"
+    while True:  # merged rows take less room, which can save one more file
+        dealt(old, spark.createDataFrame(plan, "date date, files int")).write.mode("overwrite").partitionBy("date").parquet(folder)
+        copy = spark.read.schema(old.schema).parquet(folder)
+        written = files_per_day(copy, with_sums=True).checkpoint()
+        fits = {r.date: r.files for r in _needed(written, target).collect()}
+        if all(fits[r.date] >= r.files for r in plan):
+            break
+        plan = [Row(date=r.date, files=min(r.files, fits[r.date])) for r in plan]
+    before = fingerprints(old)
+    after = {r[0]: tuple(r[1:]) for r in written.select("date", "rows", *_SUMS).collect()}
+    same = [d for d in days if before[d] == after.get(d)]
+    _remember(lake, written, same, F.lit(None), F.lit(folder))
+    lake.replace_days(copy, layer, table, same, files=spark.createDataFrame(plan, "date date, files int"))
+    merged = files_per_day(lake.read(layer, table).where(on_days(same))).checkpoint()
+    _remember(lake, merged, same, F.col("names"), F.lit(None))
+    others = state.where(~F.coalesce(on_days(same), F.lit(False)))  # a missing date is in no list
+    return others.select("date", "rows", "files").unionByName(merged.select("date", "rows", "files"))

@@ -121,6 +121,24 @@ def test_a_stopped_compaction_loses_no_row(spark, lake, monkeypatch):
     assert {r.date: r.files for r in found} == {None: 1, dt.date(2026, 1, 1): 1, dt.date(2026, 1, 2): 1}
 
 
+def test_a_compaction_reports_from_figures_it_kept(spark, lake):
+    def load(k, *days):
+        rows = [(k, 1.0, None, None, 1.0, "Wind", d) for d in days]
+        lake.append(spark.createDataFrame(rows, schemas.RAW_INGESTED).coalesce(1), "raw", "readings")
+
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    load(1, first, first, second, None)
+    load(1, first)
+    merged = compaction.compact(lake)
+    load(2, second, None)
+    both = compaction.compact(lake)
+    again = compaction.compact(lake)
+    load(3, first, second, None)
+    for report, rows in (merged, {first: 3, second: 1, None: 1}), (both, {first: 3, second: 2, None: 2}), (again, {first: 3, second: 2, None: 2}):
+        assert not report.inputFiles()  # the table is not read for it once more
+        assert {r.date: (r.rows, r.files) for r in report.collect()} == {d: (n, 1) for d, n in rows.items()}
+
+
 def test_forecast_knows_only_earlier_days(spark, medium):
     silver = cleanse(read_table(spark, medium, "readings")).checkpoint()
     day = dt.date(2026, 3, 20)
