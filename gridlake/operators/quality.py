@@ -49,21 +49,23 @@ def _report(calendar: DataFrame, per_day: DataFrame, table_name: str,
 
 
 def non_empty(df: DataFrame, table_name: str, start: DateLike = None, end: DateLike = None,
-              bounds: DataFrame | None = None) -> DataFrame:
+              bounds: DataFrame | None = None, rows: Column | None = None) -> DataFrame:
     """Every day from start to end has at least one row.
 
     Open bounds come from ``bounds`` (default: ``df`` itself), the earliest
-    and latest non-null date.
+    and latest non-null date. ``rows`` counts a day's rows where ``df`` holds counts
+    instead of the rows themselves.
     """
     cal = calendar_of(bounds if bounds is not None else df, "date", start, end)
-    per_day = _rows_per_day(df, start, end, rows=F.count(F.lit(1)))
+    per_day = _rows_per_day(df, start, end, rows=F.count(F.lit(1)) if rows is None else rows)
     n = F.col("rows")
     return _report(cal, per_day, table_name, [("non_empty", n, n > 0)])
 
 
-def raw_gate(readings: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Each run date has at least one raw reading (repeats count)."""
-    return non_empty(readings, "raw", start, end)
+def raw_gate(readings: DataFrame, start: DateLike = None, end: DateLike = None,
+             rows: Column | None = None) -> DataFrame:
+    """Each run date has at least one raw reading (repeats count); ``rows`` as in :func:`non_empty`."""
+    return non_empty(readings, "raw", start, end, rows=rows)
 
 
 def silver_gate(silver: DataFrame, start: DateLike = None, end: DateLike = None,

@@ -77,10 +77,11 @@ def _for_days(report: DataFrame, days: list[_dt.date]) -> DataFrame:
 
 def run_days(lake: Lakehouse, readings: DataFrame, start: DateLike = None, end: DateLike = None,
              days: list[_dt.date] | None = None, thresholds: Thresholds = Thresholds(),
-             enforce: bool = False) -> DataFrame:
+             enforce: bool = False, raw_rows: DataFrame | None = None) -> DataFrame:
     """Run the gated chain for a date range (or an explicit list of days).
 
-    Returns ``(date, table_name, rows, passed, blocked)`` for every day and
+    A caller that has counted the readings per date passes the counts as ``raw_rows``
+    (``date``, ``rows``), so that the raw check need not read them again. Returns ``(date, table_name, rows, passed, blocked)`` for every day and
     the five tables. With ``enforce`` the run fails after writing and
     reporting every day, naming each failed day and table.
     """
@@ -89,11 +90,12 @@ def run_days(lake: Lakehouse, readings: DataFrame, start: DateLike = None, end:
     if not days:
         return spark.createDataFrame([], schemas.RUN_REPORT)
     lo, hi = days[0], days[-1]
-    in_days = readings.where(F.col("date").isin(days)) if len(days) < len(_days_between(lo, hi)) \
-        else readings
+    checked, rows = (readings, None) if raw_rows is None else (raw_rows, F.sum("rows"))
+    in_days = checked.where(F.col("date").isin(days)) if len(days) < len(_days_between(lo, hi)) \
+        else checked
 
     # raw: check only
-    raw_out = _outcomes(_for_days(quality.raw_gate(in_days, lo, hi), days))
+    raw_out = _outcomes(_for_days(quality.raw_gate(in_days, lo, hi, rows), days))
     raw_ok = [d for d in days if raw_out.get(d, (0, False))[1]]
 
     # silver: write the days whose raw check passed, then check them. What earlier runs

@@ -18,12 +18,14 @@ from gridlake.session import ensure_checkpoint_dir
 
 
 def inputs(readings: DataFrame) -> DataFrame:
-    """Per date the number of ``readings`` and their ``mark``, equal for the same set of readings only."""
+    """Per date the number of ``readings``, of ``rows`` with repeats, and a ``mark``, equal for the same set of readings only."""
     columns = sorted(set(readings.columns) & set(schemas.READINGS.fieldNames()))
     hashes = [F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)]
-    once = readings.where("date is not null").groupBy("date", "reading_id").agg(*[F.min(h).alias(f"h{i}") for i, h in enumerate(hashes)])
+    once = readings.where("date is not null").groupBy("date", "reading_id").agg(
+        F.count("*").alias("copies"), *[F.min(h).alias(f"h{i}") for i, h in enumerate(hashes)])
     sums = [F.sum(F.col(f"h{i}").cast("decimal(38,0)")).cast("string") for i in range(len(hashes))]
-    return once.groupBy("date").agg(F.count("*").alias("readings"), F.concat_ws("/", *sums).alias("mark"))
+    return once.groupBy("date").agg(
+        F.count("*").alias("readings"), F.sum("copies").alias("rows"), F.concat_ws("/", *sums).alias("mark"))
 
 
 def rerun_changed(lake: Lakehouse, readings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -36,13 +38,14 @@ def rerun_changed(lake: Lakehouse, readings: DataFrame, thresholds: Thresholds =
     lake.ensure("ops", "inputs", schemas.DAY_INPUTS)
     before = lake.read("ops", "inputs").select("date", F.col("mark").alias("old"))
     action = F.when(F.col("old").isNull(), "new").when(F.col("old") == F.col("mark"), "unchanged").otherwise("changed")
-    found = inputs(readings).join(before, "date", "left").select("date", action.alias("action"), "readings", "mark").checkpoint()
+    found = inputs(readings).join(before, "date", "left").select(
+        "date", action.alias("action"), "readings", "rows", "mark").checkpoint()
     due = found.where("action <> 'unchanged'")
     days = [r.date for r in due.select("date").collect()]
     if days:
-        run_days(lake, readings, days=days, thresholds=thresholds)
+        run_days(lake, readings, days=days, thresholds=thresholds, raw_rows=due.select("date", "rows"))
         lake.replace_days(due, "ops", "inputs", days, schemas.DAY_INPUTS)
-    parts = [found.drop("mark")]
+    parts = [found.drop("rows", "mark")]
     if lake.exists("silver", "readings"):
         parts += [lake.read("silver", "readings").groupBy("date").agg(F.count("*").alias("silver_rows")),
                   lake.read("gold", "production_daily").groupBy("date").agg(F.count("*").alias("areas"))]

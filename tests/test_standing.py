@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gridlake import jobs, schemas
 from gridlake.__main__ import main
-from gridlake.operators import capacity, forecast
+from gridlake.operators import capacity, forecast, quality
 from gridlake.operators.cleanse import cleanse
 from gridlake.operators.quality import GateFailed
-from gridlake.plans import compaction, restart, standing
+from gridlake.plans import compaction, rerun, restart, standing
 from gridlake.plans.store import Lakehouse
 from gridlake.sources.tables import read_table
 
@@ -139,6 +139,23 @@ def test_a_compaction_reports_from_figures_it_kept(spark, lake):
         assert {r.date: (r.rows, r.files) for r in report.collect()} == {d: (n, 1) for d, n in rows.items()}
 
 
+def test_a_rerun_checks_raw_by_the_counts_it_has(spark, lake, tmp_path, monkeypatch):
+    def reading(id_, day, country="ES"):
+        at = dt.datetime(2026, 1, day or 1)
+        return (id_, 1, 2.0, country, at, 1.0, "Wind", at.date() if day else None, at)
+
+    rows = [reading(1, 1), reading(1, 1), reading(2, 1, None), reading(3, 3), reading(4, None)]
+    spark.createDataFrame(rows, schemas.READINGS).write.parquet(f"{tmp_path}/readings.parquet")
+    read, gate = [], quality.raw_gate
+    monkeypatch.setattr(quality, "raw_gate", lambda df, *more: read.extend(df.inputFiles()) or gate(df, *more))
+    found = rerun.rerun_changed(lake, read_table(spark, str(tmp_path), "readings")).collect()
+    first, third = dt.date(2026, 1, 1), dt.date(2026, 1, 3)
+    assert {tuple(r) for r in found} == {(first, "new", 2, 2, 2), (third, "new", 1, 1, 1)}
+    checked = lake.read("ops", "run_report").where("table_name = 'raw'").collect()
+    assert {(r.date, r.rows, r.passed) for r in checked} == {(first, 3, True), (third, 1, True)}
+    assert not read
+
+
 def test_forecast_knows_only_earlier_days(spark, medium):
     silver = cleanse(read_table(spark, medium, "readings")).checkpoint()
     day = dt.date(2026, 3, 20)
