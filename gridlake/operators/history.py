reading_history: join versions to their hours without moving them again

Symptom: The history moved every reading three times and the summary of its hour twice, far more than the table's own size.
Evidence: On 0.07 GB of readings the job wrote 453 MB of shuffle and read 553 MB; its plan had 7 exchanges. Joining the summaries back moved all versions once more (103 MB), though most keys arrive within one hour and need no summary.
Fix: A key and its hour of arrival form one value, by which versions are grouped and then joined where they lie. Only summaries that link an hour to others of its key are sent to the join.
Effect: at 1 GB of input CPU 1038 -> 960 s, shuffle 4.71 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 306 MB; at 6 GB of input CPU 4599 -> 4069 s, shuffle 28.42 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1124 -> 995 s, shuffle 4.71 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 306 MB.

@@ -22,29 +22,33 @@ def reading_history(raw: DataFrame) -> DataFrame:
     no ``valid_to``.
     """
     measures = F.struct("actual_load_mw", "forecast_load_mw")
+    hour = F.struct(*NATURAL_KEY, hour_start("ingested_at").alias("arrived"))  # as one value it joins where parts are NULL
     rows = (raw.where(F.col("date").isNotNull()).groupBy(*NATURAL_KEY, "ingested_at")
             .agg(F.max_by(measures, "reading_id").alias("now"))
-            .withColumn("arrived", hour_start("ingested_at")))
-    part = Window.partitionBy(*NATURAL_KEY, "arrived").orderBy("ingested_at")
+            .select(hour.alias("hour"), "ingested_at", "now"))
+    part = Window.partitionBy("hour").orderBy("ingested_at")
     changes = (rows.withColumn("before", F.lag("now").over(part))
                .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("now")))
                .withColumn("at", F.row_number().over(part))
                .withColumn("next", F.lead("ingested_at").over(part)))
 
     key = Window.partitionBy(*NATURAL_KEY).orderBy("arrived")
-    hours = (changes.groupBy(*NATURAL_KEY, "arrived")
+    hours = (changes.groupBy("hour")
              .agg(F.min_by("now", "at").alias("first"), F.max_by("now", "at").alias("last"), F.max("at").alias("n"),
                   F.min("ingested_at").alias("start"), F.min(F.when(F.col("at") == 2, F.col("ingested_at"))).alias("second"))
+             .select("hour.*", "first", "last", "n", "start", "second")
              .withColumn("same", F.coalesce(F.lag("last").over(key).eqNullSafe(F.col("first")), F.lit(False)))
              .withColumn("n", F.col("n") - F.col("same").cast("int"))
              .withColumn("start", F.when(F.col("same"), F.col("second")).otherwise(F.col("start")))
              .withColumn("earlier", F.sum("n").over(key) - F.col("n"))
              .withColumn("later", F.min("start").over(key.rowsBetween(1, Window.unboundedFollowing))))
+    # Most keys arrive within one hour, which needs nothing from others.
+    linked = hours.where("same or earlier > 0 or later is not null").select(
+        F.struct(*NATURAL_KEY, "arrived").alias("hour"), "same", "earlier", "later")
 
-    match = [F.col(f"c.{k}").eqNullSafe(F.col(f"h.{k}")) for k in (*NATURAL_KEY, "arrived")]
     # An hour that begins with the measures of the one before goes on with its version.
-    number = F.col("at") - F.col("same").cast("int")
-    return (changes.alias("c").join(hours.alias("h"), match).where(number > 0)
-            .select(*(f"c.{k}" for k in NATURAL_KEY), (F.col("earlier") + number).cast("long").alias("version"),
+    number = F.col("at") - F.coalesce("same", F.lit(False)).cast("int")
+    return (changes.join(linked, "hour", "left").where(number > 0)
+            .select(*(f"hour.{k}" for k in NATURAL_KEY), (F.coalesce("earlier", F.lit(0)) + number).cast("long").alias("version"),
                     "now.actual_load_mw", "now.forecast_load_mw", F.col("ingested_at").alias("valid_from"),
                     F.coalesce("next", "later").alias("valid_to")))

@@ -10,7 +10,7 @@ import tempfile
 from support import data_dir
 
 from gridlake import jobs, schemas
-from gridlake.operators import analytics, audit, cleanse, gold, published, quality, sketches
+from gridlake.operators import analytics, audit, cleanse, gold, history, published, quality, sketches
 from gridlake.plans.store import Lakehouse
 from gridlake.sources.tables import read_table
 
@@ -45,6 +45,17 @@ def test_lakehouse_reads_only_requested_partitions(spark):
     assert "PartitionFilters: [isnotnull(date" in plan and "2026-03-12" in plan
 
 
+def test_history_joins_its_rows_where_they_lie(spark):
+    raw = read_table(spark, data_dir("sf0.01"), "readings")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        tree = _optimized(history.reading_history(raw)).split("\n\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Of the join's two sides only the summary per hour moves for it.
+    assert "SortMergeJoin" in tree and tree.count("Exchange (") == 6
+
+
 def test_batch_operators_stay_in_the_jvm(spark):
     root = data_dir("sf0.01")
     raw = read_table(spark, root, "readings")
